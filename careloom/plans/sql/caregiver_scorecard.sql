@@ -1,0 +1,19 @@
+-- caregiver_scorecard: reference SQL over the shared views.
+, mc AS (
+  SELECT caregiver_id, agency_id, coalesce(status = 'active', false) AS is_active FROM stage_caregivers),
+d AS (
+  SELECT caregiver_id,
+    count(*) FILTER (WHERE in_at IS NOT NULL AND out_at IS NOT NULL AND comment_chars >= 200)
+      / nullif(count(*) FILTER (WHERE in_at IS NOT NULL AND out_at IS NOT NULL), 0) AS detailed_rate
+  FROM visit_base GROUP BY caregiver_id),
+w AS (
+  SELECT caregiver_id, count(*) FILTER (WHERE mins > 2400) AS overtime_weeks,
+    (sign(max(round(mins * 60000000))) * ((2 * abs(CAST(max(round(mins * 60000000)) AS HUGEINT)) * 10 + CAST(3600000000 AS HUGEINT)) // (2 * CAST(3600000000 AS HUGEINT))) / 10.0) AS max_week_hours
+  FROM weekly_hours GROUP BY caregiver_id)
+SELECT mc.caregiver_id, mc.agency_id, mc.is_active,
+  coalesce(r.total_visits, 0) AS total_visits, coalesce(r.completed, 0) AS completed,
+  coalesce(r.missed, 0) AS missed,
+  (2 * r.missed + r.late_arrivals + r.short_worked) / r.total_visits AS reliability_issue_rate,
+  d.detailed_rate, coalesce(w.overtime_weeks, 0) AS overtime_weeks, w.max_week_hours
+FROM mc LEFT JOIN reliability_by_caregiver r USING (caregiver_id)
+LEFT JOIN d USING (caregiver_id) LEFT JOIN w USING (caregiver_id)

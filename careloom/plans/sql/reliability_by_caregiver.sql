@@ -1,0 +1,3 @@
+-- reliability_by_caregiver: reference SQL over the shared views.
+SELECT *, (2 * missed + late_arrivals + short_worked) / total_visits AS reliability_issue_rate
+FROM reliability_by_caregiver

@@ -1,0 +1,5 @@
+-- reliability_issues: reference SQL over the shared views.
+SELECT caregiver_id, total_visits, missed, late_arrivals, short_worked,
+  (sign(100 * (2 * missed + late_arrivals + short_worked)) * ((2 * abs(CAST(100 * (2 * missed + late_arrivals + short_worked) AS HUGEINT)) * 10 + CAST(total_visits AS HUGEINT)) // (2 * CAST(total_visits AS HUGEINT))) / 10.0) AS issue_rate_pct
+FROM reliability_by_caregiver WHERE total_visits >= 10
+ORDER BY (2 * missed + late_arrivals + short_worked) / total_visits DESC, caregiver_id COLLATE "binary" LIMIT 20
