@@ -25,6 +25,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from careloom.session import checkpoint_dir
+
 DEFAULT_BUCKETS = 16384
 
 
@@ -61,6 +63,7 @@ def exact_percentiles(values: DataFrame, column: str, probs: Sequence[float],
     v = F.col(column).cast("long")
     single = values.select(v.alias("v")).filter(F.col("v").isNotNull())
     if materialize:
+        checkpoint_dir(values.sparkSession)
         single = single.checkpoint(eager=True)
     stats = single.agg(F.count("*").alias("n"), F.min("v").alias("lo"),
                        F.max("v").alias("hi")).first()
