@@ -99,3 +99,39 @@ def date_reject(c: Column | str) -> Column:
     """True for a non-NULL cell that is not a real ``YYYY-MM-DD`` date."""
     text = clean_text(c)
     return F.coalesce(text.isNotNull() & date_value(c).isNull(), F.lit(False))
+
+
+# -- typed values from text that is already trimmed and NULL-cleaned ----------------------
+# The line pipeline cleans each cell once and derives typed values and reject flags from
+# the cleaned column, so every expression stays small and is evaluated once per cell.
+
+def bool_of_clean(text: Column) -> Column:
+    low = F.lower(text)
+    return F.when(low == "true", F.lit(True)).when(low == "false", F.lit(False))
+
+
+def number_of_clean(text: Column) -> Column:
+    """The double of a decimal-number text (may be infinite), else NULL."""
+    return F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
+
+
+def count_of_number(d: Column) -> Column:
+    in_range = (d >= F.lit(INT32_MIN)) & (d <= F.lit(INT32_MAX))
+    return F.when(in_range & (F.floor(d) == d), d.cast("int"))
+
+
+def count_reject_of(number: Column, value: Column) -> Column:
+    finite = number.isNotNull() & (F.abs(number) < F.lit(float("inf")))
+    return F.coalesce(finite & value.isNull(), F.lit(False))
+
+
+def instant_of_clean(text: Column) -> Column:
+    return F.when(text.rlike(ISO_INSTANT), text.try_cast("timestamp"))
+
+
+def date_of_clean(text: Column) -> Column:
+    return F.when(text.rlike(ISO_DATE), text.try_cast("date"))
+
+
+def cast_reject_of(text: Column, value: Column) -> Column:
+    return F.coalesce(text.isNotNull() & value.isNull(), F.lit(False))

@@ -6,6 +6,7 @@ import datetime as dt
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from careloom.plans.model import Model, model_tables
@@ -28,7 +29,11 @@ def exports_in_folder(spark: SparkSession, folder: str, names: tuple[str, ...])
 class CareData:
     """The caregiver and visit exports of one load, and everything derived from them.
 
-    Every property is a lazy DataFrame; nothing runs until an action.
+    Every property is a lazy DataFrame; nothing runs until an action. The caregiver
+    stage and the visit fact are persisted (memory, spilling to disk) when first
+    computed: each is read by a reference check and again by the job itself, and the
+    visit fact leaves out the notes text, its widest column. A lost block is recomputed
+    from lineage.
     """
 
     caregiver_exports: list[Export]
@@ -49,7 +54,8 @@ class CareData:
 
     @cached_property
     def stage_caregivers(self) -> DataFrame:
-        return build_stage(self.caregiver_exports, CAREGIVERS, self.loaded_at)
+        return build_stage(self.caregiver_exports, CAREGIVERS, self.loaded_at).persist(
+            StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def stage_carelogs(self) -> DataFrame:
@@ -57,7 +63,8 @@ class CareData:
 
     @cached_property
     def model(self) -> Model:
-        return model_tables(self.stage_caregivers, self.stage_carelogs)
+        return model_tables(self.stage_caregivers, self.stage_carelogs,
+                            persist_visits=True)
 
     @property
     def visits(self) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -181,9 +182,15 @@ def orphan_visits(stage_carelogs: DataFrame, stage_caregivers: DataFrame) -> Dat
 
 
 def model_carevisit(stage_carelogs: DataFrame, caregivers: DataFrame,
-                    fail_empty: bool = True) -> DataFrame:
-    """The visit fact; no rows if any visit names an unknown caregiver."""
+                    fail_empty: bool = True, persist: bool = False) -> DataFrame:
+    """The visit fact; no rows if any visit names an unknown caregiver.
+
+    With `persist`, the fact rows are cached when first computed, so the reference check
+    and the caller's own use read them once.
+    """
     visits = carevisit_rows(stage_carelogs)
+    if persist:
+        visits = visits.persist(StorageLevel.MEMORY_AND_DISK)
     if fail_empty:
         unknown = unknown_caregiver_ids(visits, caregivers).select(F.count("*")).scalar()
         visits = visits.filter(unknown == 0)
@@ -201,7 +208,7 @@ class Model:
 
 
 def model_tables(stage_caregivers: DataFrame, stage_carelogs: DataFrame,
-                 fail_empty: bool = True) -> Model:
+                 fail_empty: bool = True, persist_visits: bool = False) -> Model:
     employment = dim_employment_status(stage_caregivers)
     applicant = dim_applicant_status(stage_caregivers)
     caregiver = model_caregiver(stage_caregivers, employment, applicant)
@@ -214,7 +221,8 @@ def model_tables(stage_caregivers: DataFrame, stage_carelogs: DataFrame,
         "dim_employment_status": employment,
         "dim_applicant_status": applicant,
         "model_caregiver": caregiver,
-        "model_carevisit": model_carevisit(stage_carelogs, caregiver, fail_empty),
+        "model_carevisit": model_carevisit(stage_carelogs, caregiver, fail_empty,
+                                           persist_visits),
     })
 
 

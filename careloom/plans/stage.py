@@ -76,30 +76,59 @@ def line_key(spec: StageSpec) -> Column:
 
 
 def clean_lines(lines: DataFrame, spec: StageSpec) -> DataFrame:
-    """Typed lines: ``source``, ``line_no``, ``_seq``, typed columns and ``_rejected``."""
-    return lines.select(
+    """Typed lines: ``source``, ``line_no``, ``_seq``, typed columns and ``_rejected``.
+
+    Three small projections: NULL-clean every (trimmed) cell; derive typed values (and
+    the parsed number of count cells); flag keyed lines holding a cast reject.
+    """
+    cleaned = lines.select(
         "source", "line_no", "_seq",
-        *[typed_column(spec, c).alias(c) for c in spec.columns],
-        (line_key(spec).isNotNull() & any_reject(spec)).alias("_rejected"),
-    )
+        *[F.when(~F.col(c).isin(*C.NULL_TEXTS), F.col(c)).alias(c) for c in spec.columns])
+    typed_cols = []
+    for c in spec.columns:
+        text = F.col(c)
+        if c in spec.bool_columns:
+            typed_cols.append(C.bool_of_clean(text).alias(c))
+        elif c in spec.date_columns:
+            typed_cols += [C.date_of_clean(text).alias(c), text.alias(f"_text_{c}")]
+        elif c in spec.instant_columns:
+            typed_cols += [C.instant_of_clean(text).alias(c), text.alias(f"_text_{c}")]
+        elif c in spec.count_columns:
+            typed_cols.append(C.number_of_clean(text).alias(f"_num_{c}"))
+        else:
+            typed_cols.append(text)
+    typed = cleaned.select("source", "line_no", "_seq", *typed_cols)
+    counted = typed.select(
+        "*", *[C.count_of_number(F.col(f"_num_{c}")).alias(c) for c in spec.count_columns])
+    flags = []
+    for c in spec.cast_columns:
+        if c in spec.count_columns:
+            flags.append(C.count_reject_of(F.col(f"_num_{c}"), F.col(c)))
+        else:
+            flags.append(C.cast_reject_of(F.col(f"_text_{c}"), F.col(c)))
+    rejected = F.lit(False)
+    for f in flags:
+        rejected = rejected | f
+    return counted.select("source", "line_no", "_seq", *spec.columns,
+                          (F.col(spec.key).isNotNull() & rejected).alias("_rejected"))
 
 
 # -- diagnostics over the raw lines -------------------------------------------------------
 
 def load_metrics(exports: Sequence[Export], spec: StageSpec) -> DataFrame:
     """Per file: lines with a key (repeats counted again), lines skipped, cast rejects."""
-    lines = scan_lines(exports, spec, with_seq=True)
-    keyed = line_key(spec).isNotNull()
+    lines = clean_lines(scan_lines(exports, spec, with_seq=True), spec)
+    keyed = F.col(spec.key).isNotNull()
     return (lines.groupBy("source", "_seq")
             .agg(F.count_if(keyed).alias("lines_ok"),
                  F.count_if(~keyed).alias("lines_skipped"),
-                 F.count_if(keyed & any_reject(spec)).alias("rejected_lines")))
+                 F.count_if(F.col("_rejected")).alias("rejected_lines")))
 
 
 def first_failing_seq(exports: Sequence[Export], spec: StageSpec) -> Column:
     """Scalar subquery: load position of the first file with a keyed cast reject."""
-    lines = scan_lines(exports, spec, with_seq=True)
-    failing = lines.filter(line_key(spec).isNotNull() & any_reject(spec))
+    lines = clean_lines(scan_lines(exports, spec, with_seq=True), spec)
+    failing = lines.filter(F.col("_rejected"))
     return failing.select(F.coalesce(F.min("_seq"), F.lit(_NO_FAILURE))).scalar()
 
 

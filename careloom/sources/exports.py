@@ -65,6 +65,19 @@ def bind_columns(frame: DataFrame, columns: Sequence[str]) -> list[Column]:
             else F.lit(None).cast("string").alias(c) for c in columns]
 
 
+def spread(frame: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the cluster has cores.
+
+    A file written as one large row group is read by a single task however it is split,
+    which would leave the CPU-heavy cleaning on one core. Large inputs made of many row
+    groups already have enough partitions and pass through unchanged.
+    """
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    if frame.rdd.getNumPartitions() < cores:
+        return frame.repartition(cores)
+    return frame
+
+
 def scan_lines(exports: Sequence[Export], spec: StageSpec, with_seq: bool = False) -> DataFrame:
     """All lines of the exports as one frame of trimmed text cells.
 
@@ -74,7 +87,7 @@ def scan_lines(exports: Sequence[Export], spec: StageSpec, with_seq: bool = Fals
     """
     frames = []
     for export in exports:
-        bound = export.frame.select(
+        bound = spread(export.frame).select(
             F.lit(export.source).alias("source"),
             F.col("line_no").cast("bigint").alias("line_no"),
             *bind_columns(export.frame, spec.columns),
