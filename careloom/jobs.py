@@ -97,7 +97,7 @@ def location_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 def orphan_visits(spark: SparkSession, folder: str) -> DataFrame:
     """Visits of the first exports whose caregiver is not among the first caregivers."""
     first = _data(spark, folder).first_exports_only()
-    return MD.orphan_visits(first.stage_carelogs, first.stage_caregivers)
+    return MD.orphan_visits(first.stage_carelog_facts, first.stage_caregivers)
 
 
 def data_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,7 +136,7 @@ def build_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def row_counts(spark: SparkSession, folder: str) -> DataFrame:
     data = _data(spark, folder)
-    return MD.row_counts(data.stage_caregivers, data.stage_carelogs, data.caregivers,
+    return MD.row_counts(data.stage_caregivers, data.stage_carelog_facts, data.caregivers,
                          data.visits)
 
 

@@ -61,9 +61,15 @@ class CareData:
     def stage_carelogs(self) -> DataFrame:
         return build_stage(self.carelog_exports, CARELOGS, self.loaded_at)
 
+    @cached_property
+    def stage_carelog_facts(self) -> DataFrame:
+        """The visit stage without the notes text: every column the model uses."""
+        return build_stage(self.carelog_exports, CARELOGS, self.loaded_at,
+                           columns=[c for c in CARELOGS.columns if c != "documentation"])
+
     @cached_property
     def model(self) -> Model:
-        return model_tables(self.stage_caregivers, self.stage_carelogs,
+        return model_tables(self.stage_caregivers, self.stage_carelog_facts,
                             persist_visits=True)
 
     @property

@@ -35,7 +35,7 @@ def unreadable_counts(data: CareData) -> DataFrame:
         (text.isNotNull() & C.count_value("general_comment_char_count").isNull()).alias("_bad"))
     latest = (keyed.filter(F.col("carelog_id").isNotNull())
               .groupBy("carelog_id").agg(F.max_by("_bad", "_order").alias("_bad")))
-    staged = data.stage_carelogs.select("carelog_id")
+    staged = data.stage_carelog_facts.select("carelog_id")
     return latest.filter("_bad").join(staged, "carelog_id", "left_semi")
 
 
@@ -47,7 +47,7 @@ def data_quality_summary(data: CareData) -> DataFrame:
         "repeated_keys": duplicate_source_keys(data),
         "cast_rejects": S.cast_rejects(data.caregiver_exports, CAREGIVERS).unionByName(
             S.cast_rejects(data.carelog_exports, CARELOGS)),
-        "visits_without_caregiver": data.stage_carelogs.filter(F.col("caregiver_id").isNull()),
+        "visits_without_caregiver": data.stage_carelog_facts.filter(F.col("caregiver_id").isNull()),
         "missed_visits": visits.filter(M.is_missed()),
         "clock_anomalies": R.clock_anomalies(visits),
         "unreadable_counts": unreadable_counts(data),

@@ -230,16 +230,26 @@ def first_seen(exports: Sequence[Export], spec: StageSpec) -> DataFrame:
 def build_stage(exports: Sequence[Export], spec: StageSpec,
                 loaded_at: dt.datetime | None = None,
                 prior: DataFrame | None = None,
-                validate: bool = True) -> DataFrame:
+                validate: bool = True,
+                columns: Sequence[str] | None = None) -> DataFrame:
     """The stage after loading `exports` in order onto `prior`, as a lazy DataFrame.
 
     With `validate`, files from the first one holding a keyed cast reject onwards are
     left out, as their loads would fail; the check is a scalar subquery over the key and
     cast columns only.
+
+    `columns` limits the result to a subset of the stage columns (the key is always
+    kept). The winning line per key does not depend on the columns carried, and the
+    merge cannot be pruned by the optimizer (the winner is one struct), so a consumer
+    that needs few columns should name them: the scan and the shuffle then skip the rest.
     """
+    keep = list(spec.columns) if columns is None else [
+        c for c in spec.columns if c == spec.key or c in set(columns)]
     lines = scan_lines(exports, spec, with_seq=True)
     if validate:
         lines = lines.filter(F.col("_seq") < first_failing_seq(exports, spec))
     typed = clean_lines(lines, spec).filter(F.col(spec.key).isNotNull())
     stamp = F.lit(loaded_at or DEFAULT_LOADED_AT).cast("timestamp")
-    return upsert_last_wins(typed, spec.key, spec.columns, stamp, prior)
+    if prior is not None and columns is not None:
+        prior = prior.select(*keep, "_ingested_at")
+    return upsert_last_wins(typed, spec.key, keep, stamp, prior)
