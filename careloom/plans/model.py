@@ -253,19 +253,25 @@ def key_violations(table: DataFrame, key: str) -> DataFrame:
 
 
 def check_model(tables: dict[str, DataFrame], stage_caregivers: DataFrame) -> list[str]:
-    """All failed checks, as messages; empty when the model is sound."""
-    problems = []
+    """All failed checks, as messages; empty when the model is sound.
+
+    Every check is a count of violating rows; the counts are unioned into one small
+    result so the whole check runs as a single job.
+    """
+    checks: list[tuple[str, DataFrame]] = []
     for name, key in MODEL_KEYS.items():
-        if not key_violations(tables[name], key).isEmpty():
-            problems.append(f"{name}: duplicate or NULL {key}")
+        checks.append((f"{name}: duplicate or NULL {key}", key_violations(tables[name], key)))
     for name, label in UNIQUE_LABELS.items():
-        if not key_violations(tables[name], label).isEmpty():
-            problems.append(f"{name}: duplicate {label}")
-    if not unknown_caregiver_ids(tables["model_carevisit"], tables["model_caregiver"]).isEmpty():
-        problems.append("model_carevisit: visit names an unknown caregiver")
-    if not location_name_conflicts(stage_caregivers).isEmpty():
-        problems.append("dim_locations: a location id carries two names")
-    return problems
+        checks.append((f"{name}: duplicate {label}", key_violations(tables[name], label)))
+    checks.append(("model_carevisit: visit names an unknown caregiver",
+                   unknown_caregiver_ids(tables["model_carevisit"], tables["model_caregiver"])))
+    checks.append(("dim_locations: a location id carries two names",
+                   location_name_conflicts(stage_caregivers)))
+    counts = None
+    for message, violations in checks:
+        one = violations.select(F.lit(message).alias("check"), F.count("*").alias("n"))
+        counts = one if counts is None else counts.unionByName(one)
+    return [r["check"] for r in counts.collect() if r["n"] > 0]
 
 
 def build_model(stage_caregivers: DataFrame, stage_carelogs: DataFrame,

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,19 +56,25 @@ def run_reports(warehouse: Warehouse) -> DataFrame:
     Reports run in order and the first failure stops the run. Each folder holds the
     rows in the report's order (one sorted file). Returns ``report, rows``.
     """
-    visits = warehouse.model.read("model_carevisit")
+    # The ten reports all read the visit fact: keep it cached for the run.
+    visits = warehouse.model.read("model_carevisit").persist(StorageLevel.MEMORY_AND_DISK)
     caregivers = warehouse.model.read("model_caregiver")
-    frames = R.report_frames(visits, caregivers)
-    run_id = uuid.uuid4().hex[:12]
-    out = None
-    for name in R.REPORTS:
-        path = f"{warehouse.reports}/{run_id}/{name}"
-        # Reports are small result sets; one sorted file keeps their order on disk.
-        frames[name].coalesce(1).write.mode("errorifexists").parquet(path)
-        written = warehouse.spark.read.parquet(path)
-        one = written.select(F.lit(name).alias("report"), F.count("*").cast("bigint").alias("rows"))
-        out = one if out is None else out.unionByName(one)
-    return out
+    try:
+        frames = R.report_frames(visits, caregivers)
+        run_id = uuid.uuid4().hex[:12]
+        out = None
+        for name in R.REPORTS:
+            path = f"{warehouse.reports}/{run_id}/{name}"
+            # Reports are small result sets; one sorted file keeps their order on disk.
+            frames[name].coalesce(1).write.mode("errorifexists").parquet(path)
+            written = warehouse.spark.read.parquet(path)
+            one = written.select(F.lit(name).alias("report"),
+                                 F.count("*").cast("bigint").alias("rows"))
+            out = one if out is None else out.unionByName(one)
+        rows = out.collect()
+    finally:
+        visits.unpersist()
+    return warehouse.spark.createDataFrame(rows, "report string, rows bigint")
 
 
 def nightly_refresh(data: CareData, warehouse: Warehouse,
