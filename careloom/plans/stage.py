@@ -40,19 +40,6 @@ class LoadError(RuntimeError):
         self.rejects = rejects
 
 
-def typed_column(spec: StageSpec, column: str) -> Column:
-    """The cleaned, typed value of one text column."""
-    if column in spec.bool_columns:
-        return C.clean_bool(column)
-    if column in spec.date_columns:
-        return C.date_value(column)
-    if column in spec.instant_columns:
-        return C.instant_value(column)
-    if column in spec.count_columns:
-        return C.count_value(column)
-    return C.clean_text(column)
-
-
 def reject_flag(spec: StageSpec, column: str) -> Column:
     if column in spec.date_columns:
         return C.date_reject(column)
