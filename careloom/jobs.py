@@ -201,6 +201,11 @@ def weekly_hours_all_weeks(spark: SparkSession, folder: str) -> DataFrame:
     return M.weekly_hours_all_weeks(_data(spark, folder).visits)
 
 
+def caregiver_week_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per caregiver and scheduled week: visits, missed, scheduled, clocked and gap minutes."""
+    return M.caregiver_week_gaps(_data(spark, folder).visits)
+
+
 def overlapping_visits(spark: SparkSession, folder: str) -> DataFrame:
     return M.overlapping_visits(_data(spark, folder).visits)
 

@@ -246,6 +246,28 @@ def overtime_weeks_exact(visits: DataFrame, rules: Rules = DEFAULT_RULES,
     return weekly_totals(visits, rules, zone).filter(F.col("_week_us") > limit)
 
 
+def caregiver_week_gaps(visits: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per caregiver and week of scheduled start: scheduled against clocked minutes.
+
+    ``scheduled_mins`` sums the schedules (end minus start) of the week's visits,
+    ``clocked_mins`` the actual minutes of its clocked visits, and ``gap_mins`` is their
+    difference, telling under-scheduling from missed work. Sums are exact microseconds.
+    """
+    measured = with_measures(visits).filter(F.col("start_at").isNotNull())
+    agg = measured.groupBy("caregiver_id", TC.utc_week_start("start_at").alias("week_start")).agg(
+        F.count("*").alias("visits"),
+        F.count_if(is_missed()).alias("missed"),
+        F.sum(F.col("_scheduled_us")).alias("_sched_us"),
+        F.sum(F.col("_actual_us")).alias("_clocked_us"))
+    minute = F.lit(MINUTE)
+    return agg.select(
+        "caregiver_id", "week_start", "visits", "missed",
+        (F.coalesce(F.col("_sched_us"), F.lit(0)) / minute).alias("scheduled_mins"),
+        (F.coalesce(F.col("_clocked_us"), F.lit(0)) / minute).alias("clocked_mins"),
+        ((F.coalesce(F.col("_sched_us"), F.lit(0)) - F.coalesce(F.col("_clocked_us"), F.lit(0)))
+         / minute).alias("gap_mins"))
+
+
 # -- overlaps and shift labels ------------------------------------------------------------
 
 def overlapping_visits(visits: DataFrame) -> DataFrame:
