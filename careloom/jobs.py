@@ -21,10 +21,14 @@ from careloom.plans import reports as R
 from careloom.plans import stage as S
 from careloom.plans.caredata import CareData
 from careloom.schemas import CAREGIVERS, CARELOGS
+from careloom.session import configure
 from careloom.sources.exports import scan_lines
 
 
 def _data(spark: SparkSession, folder: str, loaded_at: dt.datetime | None = None) -> CareData:
+    # Instants are computed zone-free, but collected timestamps render in the session
+    # zone: pin it to UTC so results read the same in every session.
+    configure(spark)
     return CareData.from_folder(spark, folder, loaded_at=loaded_at)
 
 
