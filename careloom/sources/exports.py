@@ -72,8 +72,13 @@ def spread(frame: DataFrame) -> DataFrame:
     which would leave the CPU-heavy cleaning on one core. Large inputs made of many row
     groups already have enough partitions and pass through unchanged.
     """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.rdd.getNumPartitions() < cores:
+    try:
+        cores = frame.sparkSession.sparkContext.defaultParallelism
+        partitions = frame.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as planned.
+        return frame
+    if partitions < cores:
         return frame.repartition(cores)
     return frame
 
