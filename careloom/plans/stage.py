@@ -230,13 +230,20 @@ def build_stage(exports: Sequence[Export], spec: StageSpec,
     merge cannot be pruned by the optimizer (the winner is one struct), so a consumer
     that needs few columns should name them: the scan and the shuffle then skip the rest.
     """
-    keep = list(spec.columns) if columns is None else [
-        c for c in spec.columns if c == spec.key or c in set(columns)]
     lines = scan_lines(exports, spec, with_seq=True)
     if validate:
         lines = lines.filter(F.col("_seq") < first_failing_seq(exports, spec))
-    typed = clean_lines(lines, spec).filter(F.col(spec.key).isNotNull())
+    return merge_lines(clean_lines(lines, spec), spec, loaded_at, prior, columns)
+
+
+def merge_lines(typed: DataFrame, spec: StageSpec, loaded_at: dt.datetime | None = None,
+                prior: DataFrame | None = None,
+                columns: Sequence[str] | None = None) -> DataFrame:
+    """Upsert cleaned lines (from :func:`clean_lines`) onto `prior`; keyless lines skipped."""
+    keep = list(spec.columns) if columns is None else [
+        c for c in spec.columns if c == spec.key or c in set(columns)]
     stamp = F.lit(loaded_at or DEFAULT_LOADED_AT).cast("timestamp")
     if prior is not None and columns is not None:
         prior = prior.select(*keep, "_ingested_at")
-    return upsert_last_wins(typed, spec.key, keep, stamp, prior)
+    keyed = typed.filter(F.col(spec.key).isNotNull())
+    return upsert_last_wins(keyed, spec.key, keep, stamp, prior)

@@ -106,6 +106,20 @@ def test_failing_file_keeps_the_earlier_stage(spark, tmp_path):
         ("start_datetime", "2024-13-01T00:00:00Z")]
 
 
+def test_failing_second_file_in_one_load(spark, tmp_path):
+    store = SnapshotStore(spark, str(tmp_path / f"wh-{uuid.uuid4().hex[:6]}"))
+    bad = visit_export(spark, [(2, K3, "cg9", "2024-01-05T08:00:00Z", None, None, None, None,
+                                "3000000000", None, None)])
+    files = exports(spark, [("carelog_file", first_file(spark)), ("carelog_reload", bad)])
+    report = ingest(files, CARELOGS, store, raise_on_failure=False)
+    assert report.failed_source == "carelog_reload"
+    assert report.lines_ok == {"carelog_file": 3} and report.lines_skipped == {"carelog_file": 1}
+    staged = {r.carelog_id for r in store.read(CARELOGS.name).collect()}
+    assert staged == {K1, K2}
+    with pytest.raises(S.LoadError):
+        ingest(files, CARELOGS, store)
+
+
 def test_rerun_and_first_seen_stamp(spark, tmp_path):
     store = SnapshotStore(spark, str(tmp_path / f"wh-{uuid.uuid4().hex[:6]}"))
     t1, t2 = dt.datetime(2024, 7, 1), dt.datetime(2024, 7, 2)
