@@ -141,8 +141,10 @@ def duplicate_keys(exports: Sequence[Export], spec: StageSpec) -> DataFrame:
     """Keys on two or more lines of one file: line count, distinct versions, last line.
 
     A version is a distinct combination of all the file's cleaned cells (every column of
-    the file except ``line_no``, NULLs equal). Counted in two aggregation steps, both
-    with map-side combining, so exact repeats collapse before any shuffle.
+    the file except ``line_no``, NULLs equal). Repeated keys are found first from the key
+    column alone (combined map-side); only their lines are then grouped by all cells, so
+    the wide rows of the other lines are never shuffled. The semi-join is planned by
+    adaptive execution, which broadcasts the repeated-key set only once measured small.
     """
     frames = []
     for export in exports:
@@ -151,13 +153,15 @@ def duplicate_keys(exports: Sequence[Export], spec: StageSpec) -> DataFrame:
             F.col("line_no").cast("bigint").alias("line_no"),
             *[C.clean_text(F.col(c).cast("string")).alias(c) for c in cells])
         key = F.col(spec.key)
-        per_version = (cleaned.filter(key.isNotNull())
+        keyed = cleaned.filter(key.isNotNull())
+        repeated = (keyed.groupBy(spec.key).count().filter(F.col("count") >= 2)
+                    .select(spec.key))
+        per_version = (keyed.join(repeated, spec.key, "left_semi")
                        .groupBy(*cells)
                        .agg(F.count("*").alias("n"), F.max("line_no").alias("last")))
         per_key = (per_version.groupBy(spec.key)
                    .agg(F.sum("n").alias("lines"), F.count("*").alias("versions"),
-                        F.max("last").alias("last_line_no"))
-                   .filter(F.col("lines") >= 2))
+                        F.max("last").alias("last_line_no")))
         frames.append(per_key.select(F.lit(export.source).alias("source"),
                                      key.alias("key_value"),
                                      F.col("lines").cast("bigint").alias("lines"),
