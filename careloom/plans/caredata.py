@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from careloom.plans.model import Model, model_tables
 from careloom.plans.stage import build_stage
 from careloom.schemas import CAREGIVERS, CARELOGS
-from careloom.sources.exports import Export, read_export_table
+from careloom.sources.exports import Export, read_export_csv, read_export_table
 
 # Export tables in load order, as landed next to each other in one folder.
 CAREGIVER_EXPORTS = ("caregiver_file", "caregiver_reload")
@@ -48,6 +48,16 @@ class CareData:
         return cls(exports_in_folder(spark, folder, caregiver_names),
                    exports_in_folder(spark, folder, carelog_names), loaded_at)
 
+    @classmethod
+    def from_csv(cls, spark: SparkSession, caregiver_paths: list[str], carelog_paths: list[str],
+                 loaded_at: dt.datetime | None = None, splittable: bool = False) -> CareData:
+        """Exports as headed CSV files, each list in load order."""
+        def exports(paths: list[str], names: tuple[str, ...]) -> list[Export]:
+            return [Export(names[i] if i < len(names) else f"export_{i}", i,
+                           read_export_csv(spark, p, splittable)) for i, p in enumerate(paths)]
+        return cls(exports(caregiver_paths, CAREGIVER_EXPORTS),
+                   exports(carelog_paths, CARELOG_EXPORTS), loaded_at)
+
     def first_exports_only(self) -> CareData:
         """The same data as if only the first export of each kind had been loaded."""
         return CareData(self.caregiver_exports[:1], self.carelog_exports[:1], self.loaded_at)

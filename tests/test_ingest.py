@@ -191,3 +191,23 @@ def test_csv_export_round_trip(spark, tmp_path):
     assert stage[K1].split is None
     order = frame.select("line_no").orderBy("line_no").collect()
     assert order[0][0] < order[1][0]
+
+
+def test_csv_exports_stage_like_parquet_exports(spark, sf0001, tmp_path):
+    from careloom.plans.caredata import CAREGIVER_EXPORTS, CARELOG_EXPORTS, CareData
+
+    folder = str(tmp_path / f"csv-{uuid.uuid4().hex[:6]}")
+    paths = {}
+    for name in CAREGIVER_EXPORTS + CARELOG_EXPORTS:
+        frame = spark.read.parquet(f"{sf0001}/{name}.parquet").orderBy("line_no")
+        # Quoted cells keep their commas, doubled quotes and line breaks.
+        (frame.drop("line_no").coalesce(1).write.option("header", True).option("escape", '"')
+         .option("quoteAll", True).option("emptyValue", "").csv(f"{folder}/{name}"))
+        paths[name] = f"{folder}/{name}"
+    csv = CareData.from_csv(spark, [paths[n] for n in CAREGIVER_EXPORTS],
+                            [paths[n] for n in CARELOG_EXPORTS])
+    parquet = CareData.from_folder(spark, sf0001)
+    for got, want in ((csv.stage_carelogs, parquet.stage_carelogs),
+                      (csv.stage_caregivers, parquet.stage_caregivers)):
+        assert got.count() == want.count() > 0
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
