@@ -100,18 +100,24 @@ def nightly_refresh(data: CareData, warehouse: Warehouse,
 
 
 def clustered_carevisit_write(visits: DataFrame, path: str, files: int | None = None) -> DataFrame:
-    """Write the visit fact laid out by caregiver and start time; return it read back.
-
-    Rows are range-partitioned on ``(caregiver_id, start_at)`` and sorted within each
-    file, so a caregiver's visits sit in few files in time order and Parquet row-group
-    statistics on ``caregiver_id``, ``start_at``, ``in_at`` and ``out_at`` let range reads
-    skip the rest.
+    """Write the visit fact laid out for its two read paths; return it read back.
+
+    Files go to one folder per month of ``start_at``; inside a month, rows are
+    range-partitioned on ``(caregiver_id, start_at)`` and sorted that way within each
+    file. A read of one caregiver's visits in a time range opens few files per month,
+    found by Parquet statistics on ``caregiver_id`` and ``start_at``; a read by an
+    ``in_at``/``out_at`` range skips the other months' files by their statistics, since
+    a visit's clock-in lies near its scheduled start. The month folder column is not
+    part of the returned table.
     """
     n = files or max(1, int(visits.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    (visits.repartitionByRange(n, "caregiver_id", "start_at")
-     .sortWithinPartitions("caregiver_id", "start_at", "in_at")
-     .write.mode("errorifexists").parquet(path))
-    return visits.sparkSession.read.parquet(path)
+    columns = visits.columns
+    month = F.date_format(F.col("start_at"), "yyyy-MM").alias("start_month")
+    (visits.select(*columns, month)
+     .repartitionByRange(n, "start_month", "caregiver_id", "start_at")
+     .sortWithinPartitions("start_month", "caregiver_id", "start_at", "in_at")
+     .write.mode("errorifexists").partitionBy("start_month").parquet(path))
+    return visits.sparkSession.read.parquet(path).select(*columns)
 
 
 __all__ = ["Warehouse", "new_warehouse", "load_stage", "publish_model", "run_reports",
