@@ -10,7 +10,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from careloom.plans.model import Model, model_tables
-from careloom.plans.stage import build_stage
+from careloom.plans.stage import UNREADABLE_COUNT, build_stage
 from careloom.schemas import CAREGIVERS, CARELOGS
 from careloom.sources.exports import Export, read_export_csv, read_export_table
 
@@ -30,9 +30,9 @@ class CareData:
     """The caregiver and visit exports of one load, and everything derived from them.
 
     Every property is a lazy DataFrame; nothing runs until an action. The caregiver
-    stage and the visit fact are persisted (memory, spilling to disk) when first
+    stage and the visit facts are persisted (memory, spilling to disk) when first
     computed: each is read by a reference check and again by the job itself, and the
-    visit fact leaves out the notes text, its widest column. A lost block is recomputed
+    visit facts leave out the notes text, the widest column. A lost block is recomputed
     from lineage.
     """
 
@@ -73,14 +73,19 @@ class CareData:
 
     @cached_property
     def stage_carelog_facts(self) -> DataFrame:
-        """The visit stage without the notes text: every column the model uses."""
+        """The visit stage without the notes text: every column the model uses.
+
+        It also carries the internal flag ``_unreadable_count`` of the winning line, for
+        the quality checks, and is persisted: the visit fact, the reference check and
+        the checks all derive from it.
+        """
         return build_stage(self.carelog_exports, CARELOGS, self.loaded_at,
-                           columns=[c for c in CARELOGS.columns if c != "documentation"])
+                           columns=[c for c in CARELOGS.columns if c != "documentation"],
+                           extra=[UNREADABLE_COUNT]).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def model(self) -> Model:
-        return model_tables(self.stage_caregivers, self.stage_carelog_facts,
-                            persist_visits=True)
+        return model_tables(self.stage_caregivers, self.stage_carelog_facts)
 
     @property
     def visits(self) -> DataFrame:

@@ -5,13 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careloom.functions import cleaning as C
 from careloom.plans import marts as M
 from careloom.plans import reports as R
 from careloom.plans import stage as S
 from careloom.plans.caredata import CareData
 from careloom.schemas import CAREGIVERS, CARELOGS
-from careloom.sources.exports import scan_lines
 
 
 def keyless_rows(data: CareData) -> DataFrame:
@@ -26,17 +24,9 @@ def duplicate_source_keys(data: CareData) -> DataFrame:
 
 
 def unreadable_counts(data: CareData) -> DataFrame:
-    """Winning visit lines whose comment count text was present but did not convert."""
-    lines = scan_lines(data.carelog_exports, CARELOGS, with_seq=True)
-    text = C.clean_text("general_comment_char_count")
-    keyed = lines.select(
-        S.line_key(CARELOGS).alias("carelog_id"),
-        F.struct("_seq", "line_no").alias("_order"),
-        (text.isNotNull() & C.count_value("general_comment_char_count").isNull()).alias("_bad"))
-    latest = (keyed.filter(F.col("carelog_id").isNotNull())
-              .groupBy("carelog_id").agg(F.max_by("_bad", "_order").alias("_bad")))
-    staged = data.stage_carelog_facts.select("carelog_id")
-    return latest.filter("_bad").join(staged, "carelog_id", "left_semi")
+    """Staged visits whose comment count text was present but did not convert."""
+    facts = data.stage_carelog_facts
+    return facts.filter(F.col(S.UNREADABLE_COUNT)).select("carelog_id")
 
 
 def data_quality_summary(data: CareData) -> DataFrame:

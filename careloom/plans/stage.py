@@ -27,6 +27,9 @@ from careloom.sources.exports import Export, scan_lines
 # reruns of the same files reproduce the same stage.
 DEFAULT_LOADED_AT = dt.datetime(1970, 1, 1)
 
+# Internal line flag: a count cell held text that is no readable number.
+UNREADABLE_COUNT = "_unreadable_count"
+
 # Sequence number above every file: "no file failed".
 _NO_FAILURE = 2 ** 31 - 1
 
@@ -81,7 +84,8 @@ def clean_lines(lines: DataFrame, spec: StageSpec) -> DataFrame:
         elif c in spec.instant_columns:
             typed_cols += [C.instant_of_clean(text).alias(c), text.alias(f"_text_{c}")]
         elif c in spec.count_columns:
-            typed_cols.append(C.number_of_clean(text).alias(f"_num_{c}"))
+            typed_cols += [C.number_of_clean(text).alias(f"_num_{c}"),
+                           text.isNotNull().alias(f"_has_{c}")]
         else:
             typed_cols.append(text)
     typed = cleaned.select("source", "line_no", "_seq", *typed_cols)
@@ -96,8 +100,12 @@ def clean_lines(lines: DataFrame, spec: StageSpec) -> DataFrame:
     rejected = F.lit(False)
     for f in flags:
         rejected = rejected | f
+    unreadable = F.lit(False)
+    for c in spec.count_columns:
+        unreadable = unreadable | (F.col(f"_has_{c}") & F.col(c).isNull())
     return counted.select("source", "line_no", "_seq", *spec.columns,
-                          (F.col(spec.key).isNotNull() & rejected).alias("_rejected"))
+                          (F.col(spec.key).isNotNull() & rejected).alias("_rejected"),
+                          unreadable.alias(UNREADABLE_COUNT))
 
 
 # -- diagnostics over the raw lines -------------------------------------------------------
@@ -222,7 +230,8 @@ def build_stage(exports: Sequence[Export], spec: StageSpec,
                 loaded_at: dt.datetime | None = None,
                 prior: DataFrame | None = None,
                 validate: bool = True,
-                columns: Sequence[str] | None = None) -> DataFrame:
+                columns: Sequence[str] | None = None,
+                extra: Sequence[str] = ()) -> DataFrame:
     """The stage after loading `exports` in order onto `prior`, as a lazy DataFrame.
 
     With `validate`, files from the first one holding a keyed cast reject onwards are
@@ -237,15 +246,22 @@ def build_stage(exports: Sequence[Export], spec: StageSpec,
     lines = scan_lines(exports, spec, with_seq=True)
     if validate:
         lines = lines.filter(F.col("_seq") < first_failing_seq(exports, spec))
-    return merge_lines(clean_lines(lines, spec), spec, loaded_at, prior, columns)
+    return merge_lines(clean_lines(lines, spec), spec, loaded_at, prior, columns, extra)
 
 
 def merge_lines(typed: DataFrame, spec: StageSpec, loaded_at: dt.datetime | None = None,
                 prior: DataFrame | None = None,
-                columns: Sequence[str] | None = None) -> DataFrame:
-    """Upsert cleaned lines (from :func:`clean_lines`) onto `prior`; keyless lines skipped."""
+                columns: Sequence[str] | None = None,
+                extra: Sequence[str] = ()) -> DataFrame:
+    """Upsert cleaned lines (from :func:`clean_lines`) onto `prior`; keyless lines skipped.
+
+    `extra` names internal line columns (such as the unreadable-count flag) carried
+    from the winning line; only without `prior`, whose rows do not hold them.
+    """
     keep = list(spec.columns) if columns is None else [
         c for c in spec.columns if c == spec.key or c in set(columns)]
+    if extra and prior is None:
+        keep = keep + list(extra)
     stamp = F.lit(loaded_at or DEFAULT_LOADED_AT).cast("timestamp")
     if prior is not None and columns is not None:
         prior = prior.select(*keep, "_ingested_at")
