@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from careloom.llm.words import LETTERS_DIGITS, Words, find_words, runs_of, small_batches
+from careloom.llm.words import LETTERS_DIGITS, Words, among, find_words, runs_of, small_batches
 
 # Words in a fingerprint; shorter windows are hashed as a whole.
 GRAM = 6
@@ -81,12 +81,6 @@ def index_items(ids: list[str], texts: list[str | None], window: int) -> Block:
     return block
 
 
-def among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
-    """Place of each value in the sorted, non-empty `ordered`, or -1."""
-    place = np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)
-    return np.where(ordered[place] == values, place, -1)
-
-
 def _windows_hit(words: Words, block: Block) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Per window length: where benchmark windows start, and which ones they are."""
     hashes, room = words.hashes(), words.room()

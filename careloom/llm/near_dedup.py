@@ -164,3 +164,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     placed = named.union(nameless).join(groups, "node", "left").withColumn("component_id", F.coalesce("component", "node"))
     return placed.select(F.col("id").alias(id_column), "n_shingles", "component_id",
                          F.coalesce(F.col("id") == F.col("component_id"), F.col("component_id").isNull()).alias("kept"))
+
+
+def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **rules: int) -> DataFrame:
+    """Keep one document of each group that :func:`near_duplicates` finds with `rules`.
+
+    Of several rows with one id the first that comes stays. Rows without an id can't be told
+    apart by it: exact repeats among them go, the others stay.
+    """
+    groups = near_duplicates(docs, id_column=id_column, text_column=text_column, **rules)
+    kept = materialize(groups.where(F.col("kept") & F.col(id_column).isNotNull()).select(id_column).distinct(), "kept")
+    named = docs.join(kept, id_column, "left_semi").dropDuplicates([id_column])
+    return named.unionByName(docs.where(F.col(id_column).isNull()).dropDuplicates([text_column]))

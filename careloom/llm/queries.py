@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careloom.llm import decontaminate, near_dedup, packing, quality_rules
+from careloom.llm import (
+    decontaminate,
+    language_id,
+    line_templates,
+    lm_scoring,
+    near_dedup,
+    packing,
+    personal_data,
+    quality_rules,
+    secrets,
+)
 from careloom.llm.scratch import materialize
 
 
@@ -39,3 +49,29 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document, on two-word shingles."""
     return near_dedup.near_duplicates(_table(spark, folder, "documents"), shingle_words=2)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is, by word counts and by the attention model."""
+    return lm_scoring.score_texts(_table(spark, folder, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds personal data."""
+    return personal_data.summary(personal_data.find_personal_data(_table(spark, folder, "documents")))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds secrets."""
+    return secrets.summary(secrets.find_secrets(_table(spark, folder, "documents")))
+
+
+def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that recur across documents."""
+    cleaned = line_templates.drop_boilerplate(_table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "text", "dropped_lines", F.size("dropped_lines").cast("long").alias("n_dropped"))
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every web page, learned from the documents."""
+    return language_id.identify_languages(_table(spark, folder, "pages"), _table(spark, folder, "documents"))

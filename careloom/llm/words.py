@@ -151,6 +151,14 @@ def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return total[bounds[1:]] - total[bounds[:-1]]
 
 
+def among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    """Place of each value in the sorted `ordered`, or -1."""
+    if not len(ordered):
+        return np.full(len(values), -1)
+    place = np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)
+    return np.where(ordered[place] == values, place, -1)
+
+
 def small_batches(batches: Iterator[pa.RecordBatch], *text_columns: str, size: int = 4_000_000,
                   rows: int = 4096) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that each has about `size` bytes of text, or one longer row."""
