@@ -88,7 +88,8 @@ def drop_boilerplate(docs: DataFrame, text_column: str = "text", result: str = "
     found = materialize(find_boilerplate(docs, text_column, **rules), "boilerplate").withColumnsRenamed(
         {"doc": "_doc", "size": "_size", "dropped": "_dropped"})
     text = F.col(text_column)
-    joined = docs.drop(result).join(found, (F.xxhash64(text) == F.col("_doc")) & (F.length(text) == F.col("_size")), "left")
+    # The same plan at every size: what was found grows with the corpus.
+    joined = docs.drop(result).join(found.hint("merge"), (F.xxhash64(text) == F.col("_doc")) & (F.length(text) == F.col("_size")), "left")
     left = F.array_join(F.filter(F.split(text, "\n"), lambda line, at: ~F.array_contains("_dropped", at)), "\n")
     return joined.withColumn(text_column, F.when(F.col("_dropped").isNull(), text).otherwise(left)).withColumn(
         result, F.coalesce("_dropped", F.array().cast("array<int>"))).drop("_doc", "_size", "_dropped")
