@@ -31,6 +31,10 @@ DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 ISO_INSTANT = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}"
                r"(\.[0-9]{1,9})?(Z|[+-][0-9]{2}(:?[0-9]{2})?)$")
 
+# The other ways ISO 8601 writes an instant: without seconds, or without separators.
+ISO_SHORT_INSTANT = (r"^([0-9]{4})-?([0-9]{2})-?([0-9]{2})[T ]([0-9]{2}):?([0-9]{2})(?::?([0-9]{2}(?:\.[0-9]{1,9})?))?"
+                     r"(Z|[+-][0-9]{2}(?::?[0-9]{2})?)$")
+
 # Calendar date written year-month-day.
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
@@ -79,8 +83,7 @@ def count_reject(c: Column | str) -> Column:
 
 def instant_value(c: Column | str) -> Column:
     """The instant of an ISO 8601 text with offset, NULL for no value or a reject."""
-    text = clean_text(c)
-    return F.when(text.rlike(ISO_INSTANT), text.try_cast("timestamp"))
+    return instant_of_clean(clean_text(c))
 
 
 def instant_reject(c: Column | str) -> Column:
@@ -91,8 +94,7 @@ def instant_reject(c: Column | str) -> Column:
 
 def date_value(c: Column | str) -> Column:
     """The date of a ``YYYY-MM-DD`` text naming a real day, else NULL."""
-    text = clean_text(c)
-    return F.when(text.rlike(ISO_DATE), text.try_cast("date"))
+    return date_of_clean(clean_text(c))
 
 
 def date_reject(c: Column | str) -> Column:
@@ -126,7 +128,14 @@ def count_reject_of(number: Column, value: Column) -> Column:
 
 
 def instant_of_clean(text: Column) -> Column:
-    return F.when(text.rlike(ISO_INSTANT), text.try_cast("timestamp"))
+    def part(k: int) -> Column:
+        return F.regexp_extract(text, ISO_SHORT_INSTANT, k)
+
+    seconds = F.coalesce(F.nullif(part(6), F.lit("")), F.lit("00"))
+    full = F.concat(F.concat_ws("-", part(1), part(2), part(3)), F.lit("T"),
+                    F.concat_ws(":", part(4), part(5), seconds), part(7))
+    return (F.when(text.rlike(ISO_INSTANT), text.try_cast("timestamp"))
+            .when(text.rlike(ISO_SHORT_INSTANT), full.try_cast("timestamp")))
 
 
 def date_of_clean(text: Column) -> Column:

@@ -6,12 +6,12 @@ import datetime as dt
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from careloom.plans.model import Model, model_tables
 from careloom.plans.stage import UNREADABLE_COUNT, build_stage
 from careloom.schemas import CAREGIVERS, CARELOGS
+from careloom.session import checkpoint_dir
 from careloom.sources.exports import Export, read_export_csv, read_export_table
 
 # Export tables in load order, as landed next to each other in one folder.
@@ -25,15 +25,19 @@ def exports_in_folder(spark: SparkSession, folder: str, names: tuple[str, ...])
             for seq, name in enumerate(names)]
 
 
+def _checkpointed(frame: DataFrame) -> DataFrame:
+    checkpoint_dir(frame.sparkSession)
+    return frame.checkpoint()
+
+
 @dataclass
 class CareData:
     """The caregiver and visit exports of one load, and everything derived from them.
 
-    Every property is a lazy DataFrame; nothing runs until an action. The caregiver
-    stage and the visit facts are persisted (memory, spilling to disk) when first
-    computed: each is read by a reference check and again by the job itself, and the
-    visit facts leave out the notes text, the widest column. A lost block is recomputed
-    from lineage.
+    The caregiver stage and the visit facts are read by a reference check and again by
+    the job itself. They are checkpointed on shared storage when first asked for, anew for
+    each instance: a later call reads the exports as they are then, and a lost executor
+    loses nothing. The visit facts leave out the notes text, the widest column.
     """
 
     caregiver_exports: list[Export]
@@ -64,8 +68,7 @@ class CareData:
 
     @cached_property
     def stage_caregivers(self) -> DataFrame:
-        return build_stage(self.caregiver_exports, CAREGIVERS, self.loaded_at).persist(
-            StorageLevel.MEMORY_AND_DISK)
+        return _checkpointed(build_stage(self.caregiver_exports, CAREGIVERS, self.loaded_at))
 
     @cached_property
     def stage_carelogs(self) -> DataFrame:
@@ -76,12 +79,12 @@ class CareData:
         """The visit stage without the notes text: every column the model uses.
 
         It also carries the internal flag ``_unreadable_count`` of the winning line, for
-        the quality checks, and is persisted: the visit fact, the reference check and
-        the checks all derive from it.
+        the quality checks: the visit fact, the reference check and the checks all derive
+        from it.
         """
-        return build_stage(self.carelog_exports, CARELOGS, self.loaded_at,
-                           columns=[c for c in CARELOGS.columns if c != "documentation"],
-                           extra=[UNREADABLE_COUNT]).persist(StorageLevel.MEMORY_AND_DISK)
+        return _checkpointed(build_stage(
+            self.carelog_exports, CARELOGS, self.loaded_at,
+            columns=[c for c in CARELOGS.columns if c != "documentation"], extra=[UNREADABLE_COUNT]))
 
     @cached_property
     def model(self) -> Model:

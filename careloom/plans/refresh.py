@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,27 +52,17 @@ def publish_model(warehouse: Warehouse) -> DataFrame:
 def run_reports(warehouse: Warehouse) -> DataFrame:
     """Run the ten reports over the published model, each written to its own folder.
 
-    Reports run in order and the first failure stops the run. Each folder holds the
-    rows in the report's order (one sorted file). Returns ``report, rows``.
+    Reports are built and written one after the other; the first failure stops the run and
+    leaves the earlier ones in place. Each folder holds the rows in the report's order, from
+    part file to part file. Returns ``report, rows``.
     """
-    # The ten reports all read the visit fact: keep it cached for the run.
-    visits = warehouse.model.read("model_carevisit").persist(StorageLevel.MEMORY_AND_DISK)
+    visits = warehouse.model.read("model_carevisit")
     caregivers = warehouse.model.read("model_caregiver")
-    try:
-        frames = R.report_frames(visits, caregivers)
-        run_id = uuid.uuid4().hex[:12]
-        out = None
-        for name in R.REPORTS:
-            path = f"{warehouse.reports}/{run_id}/{name}"
-            # Reports are small result sets; one sorted file keeps their order on disk.
-            frames[name].coalesce(1).write.mode("errorifexists").parquet(path)
-            written = warehouse.spark.read.parquet(path)
-            one = written.select(F.lit(name).alias("report"),
-                                 F.count("*").cast("bigint").alias("rows"))
-            out = one if out is None else out.unionByName(one)
-        rows = out.collect()
-    finally:
-        visits.unpersist()
+    builders, run_id, rows = R.report_builders(visits, caregivers), uuid.uuid4().hex[:12], []
+    for name in R.REPORTS:
+        path = f"{warehouse.reports}/{run_id}/{name}"
+        builders[name]().write.mode("errorifexists").parquet(path)
+        rows.append((name, warehouse.spark.read.parquet(path).count()))
     return warehouse.spark.createDataFrame(rows, "report string, rows bigint")
 
 
@@ -116,8 +105,9 @@ def clustered_carevisit_write(visits: DataFrame, path: str, files: int | None =
     (visits.select(*columns, month)
      .repartitionByRange(n, "start_month", "caregiver_id", "start_at")
      .sortWithinPartitions("start_month", "caregiver_id", "start_at", "in_at")
-     .write.mode("errorifexists").partitionBy("start_month").parquet(path))
-    return visits.sparkSession.read.parquet(path).select(*columns)
+     .write.mode("errorifexists").option("maxRecordsPerFile", 10_000_000)
+     .partitionBy("start_month").parquet(path))
+    return visits.sparkSession.read.schema(visits.schema).parquet(path).select(*columns)
 
 
 __all__ = ["Warehouse", "new_warehouse", "load_stage", "publish_model", "run_reports",

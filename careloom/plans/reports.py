@@ -7,6 +7,8 @@ rounded exactly (see :mod:`careloom.functions.rounding`); rankings break ties by
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -88,7 +90,7 @@ def chronic_overtime(visits: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
            .agg(F.count("*").alias("weeks_observed"),
                 F.count_if(F.col("is_overtime")).alias("weeks_overtime"))
            .filter(F.col("weeks_observed") >= rules.chronic_min_weeks))
-    return _rank_overtime(per).select("caregiver_id", "weeks_observed", "weeks_overtime",
+    return _rank_overtime(per, rules).select("caregiver_id", "weeks_observed", "weeks_overtime",
                                       "ot_rate")
 
 
@@ -102,17 +104,17 @@ def chronic_overtime_all_weeks(visits: DataFrame, rules: Rules = DEFAULT_RULES)
                 F.sum(F.greatest(F.col("_week_us") - limit, F.lit(0)).cast("decimal(38,0)"))
                 .alias("_excess_us"))
            .filter(F.col("weeks_overtime") >= rules.chronic_min_weeks))
-    return _rank_overtime(per).select(
+    return _rank_overtime(per, rules).select(
         "caregiver_id", "weeks_observed", "weeks_overtime", "ot_rate",
         round_ratio(F.col("_excess_us"), F.lit(HOUR), 1).alias("excess_hours"))
 
 
-def _rank_overtime(per: DataFrame) -> DataFrame:
+def _rank_overtime(per: DataFrame, rules: Rules) -> DataFrame:
     ranked = per.withColumn("ot_rate", round_ratio(F.col("weeks_overtime"),
                                                    F.col("weeks_observed"), 2))
     return (ranked.orderBy(F.col("weeks_overtime").desc(), F.col("ot_rate").desc(),
                            F.col("weeks_observed").desc(), F.col("caregiver_id").asc())
-            .limit(DEFAULT_RULES.top_k))
+            .limit(rules.top_k))
 
 
 def agency_overtime(visits: DataFrame, caregivers: DataFrame,
@@ -215,18 +217,18 @@ REPORTS = (
 )
 
 
-def report_frames(visits: DataFrame, caregivers: DataFrame,
-                  rules: Rules = DEFAULT_RULES) -> dict[str, DataFrame]:
-    """The ten reports over a model, in run order."""
+def report_builders(visits: DataFrame, caregivers: DataFrame,
+                    rules: Rules = DEFAULT_RULES) -> dict[str, Callable[[], DataFrame]]:
+    """The ten reports over a model, in run order; some run jobs when they are built."""
     return {
-        "top_performers": top_performers(visits, rules),
-        "reliability_issues": reliability_issues(visits, rules),
-        "duration_stats": M.duration_stats(visits, rules),
-        "duration_outliers": M.duration_outliers(visits, rules),
-        "detailed_documenters": detailed_documenters(visits, rules),
-        "clock_anomalies": clock_anomalies(visits),
-        "heavy_overtime_weeks": heavy_overtime_weeks(visits, rules),
-        "chronic_overtime": chronic_overtime(visits, rules),
-        "agency_overtime": agency_overtime(visits, caregivers, rules),
-        "shift_overtime_segments": shift_overtime_segments(visits, rules),
+        "top_performers": lambda: top_performers(visits, rules),
+        "reliability_issues": lambda: reliability_issues(visits, rules),
+        "duration_stats": lambda: M.duration_stats(visits, rules),
+        "duration_outliers": lambda: M.duration_outliers(visits, rules),
+        "detailed_documenters": lambda: detailed_documenters(visits, rules),
+        "clock_anomalies": lambda: clock_anomalies(visits),
+        "heavy_overtime_weeks": lambda: heavy_overtime_weeks(visits, rules),
+        "chronic_overtime": lambda: chronic_overtime(visits, rules),
+        "agency_overtime": lambda: agency_overtime(visits, caregivers, rules),
+        "shift_overtime_segments": lambda: shift_overtime_segments(visits, rules),
     }

@@ -23,10 +23,6 @@ from careloom.operators.upsert import upsert_last_wins
 from careloom.schemas import StageSpec
 from careloom.sources.exports import Export, scan_lines
 
-# Load time stamped on keys when the caller gives none: the Unix epoch, so that
-# reruns of the same files reproduce the same stage.
-DEFAULT_LOADED_AT = dt.datetime(1970, 1, 1)
-
 # Internal line flag: a count cell held text that is no readable number.
 UNREADABLE_COUNT = "_unreadable_count"
 
@@ -53,14 +49,6 @@ def reject_flag(spec: StageSpec, column: str) -> Column:
     return F.lit(False)
 
 
-def any_reject(spec: StageSpec) -> Column:
-    flags = [reject_flag(spec, c) for c in spec.cast_columns]
-    out = F.lit(False)
-    for f in flags:
-        out = out | f
-    return out
-
-
 def line_key(spec: StageSpec) -> Column:
     return C.clean_text(spec.key)
 
@@ -114,10 +102,13 @@ def load_metrics(exports: Sequence[Export], spec: StageSpec) -> DataFrame:
     """Per file: lines with a key (repeats counted again), lines skipped, cast rejects."""
     lines = clean_lines(scan_lines(exports, spec, with_seq=True), spec)
     keyed = F.col(spec.key).isNotNull()
-    return (lines.groupBy("source", "_seq")
-            .agg(F.count_if(keyed).alias("lines_ok"),
-                 F.count_if(~keyed).alias("lines_skipped"),
-                 F.count_if(F.col("_rejected")).alias("rejected_lines")))
+    counts = (lines.groupBy("source", "_seq")
+              .agg(F.count_if(keyed).alias("lines_ok"),
+                   F.count_if(~keyed).alias("lines_skipped"),
+                   F.count_if(F.col("_rejected")).alias("rejected_lines")))
+    # A file without lines counts too.
+    files = lines.sparkSession.createDataFrame([(e.source, e.seq) for e in exports], "source string, _seq int")
+    return files.join(counts, ["source", "_seq"], "left").na.fill(0)
 
 
 def first_failing_seq(exports: Sequence[Export], spec: StageSpec) -> Column:
@@ -262,7 +253,7 @@ def merge_lines(typed: DataFrame, spec: StageSpec, loaded_at: dt.datetime | None
         c for c in spec.columns if c == spec.key or c in set(columns)]
     if extra and prior is None:
         keep = keep + list(extra)
-    stamp = F.lit(loaded_at or DEFAULT_LOADED_AT).cast("timestamp")
+    stamp = F.lit(loaded_at or dt.datetime.now(dt.timezone.utc)).cast("timestamp")
     if prior is not None and columns is not None:
         prior = prior.select(*keep, "_ingested_at")
     keyed = typed.filter(F.col(spec.key).isNotNull())

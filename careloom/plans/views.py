@@ -16,7 +16,7 @@ from careloom.rules import DEFAULT_RULES, Rules
 # Mart view names, as the reporting layer knows them.
 MART_VIEWS = (
     "mart_visit_base", "mart_completed_visits", "mart_reliability_by_caregiver",
-    "mart_documentation_consistency", "mart_overtime_by_week", "mart_weekly_hours",
+    "mart_duration_stats", "mart_duration_outliers", "mart_documentation_consistency", "mart_overtime_by_week", "mart_weekly_hours",
     "mart_overlapping_visits", "mart_visit_shift_labels",
 )
 
@@ -26,6 +26,8 @@ def mart_frames(visits: DataFrame, rules: Rules = DEFAULT_RULES) -> dict[str, Da
         "mart_visit_base": M.visit_base(visits),
         "mart_completed_visits": M.completed_visits(visits, rules),
         "mart_reliability_by_caregiver": M.reliability_by_caregiver(visits, rules),
+        "mart_duration_stats": M.duration_stats(visits, rules),
+        "mart_duration_outliers": M.duration_outliers(visits, rules),
         "mart_documentation_consistency": M.documentation_consistency(visits, rules),
         "mart_overtime_by_week": M.overtime_by_week(visits, rules),
         "mart_weekly_hours": M.weekly_hours_all_weeks(visits, rules),

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,8 +42,9 @@ def read_export_csv(spark: SparkSession, path: str, splittable: bool = False) ->
     Quoted cells may hold commas, doubled quotes and line breaks, so the default reads
     each file whole (``multiLine``). ``splittable=True`` reads files without embedded
     line breaks in parallel splits. A ragged line fails the read (``FAILFAST``).
-    ``line_no`` is the record's position in the file order, starting after the header:
-    strictly increasing within a file, which is all the last-line-wins rule needs.
+    An export may be a folder of part files, whose names give their order. ``line_no``
+    increases from line to line and from part to part, which is all the last-line-wins
+    rule needs.
     """
     reader = (spark.read.option("header", True)
               .option("escape", '"')
@@ -54,8 +56,13 @@ def read_export_csv(spark: SparkSession, path: str, splittable: bool = False) ->
     if not splittable:
         reader = reader.option("multiLine", True)
     frame = reader.csv(path)
-    # Position within the read: partitions follow file order, ids increase within one.
-    return frame.withColumn("line_no", F.monotonically_increasing_id() + F.lit(2))
+    # Spark reads large files first, so the order comes from each line's file name and split.
+    # A split holds no more lines than bytes; lines of later splits therefore stay larger.
+    names = sorted({unquote(path).rsplit("/", 1)[-1] for path in frame.inputFiles()})
+    file = F.array_position(F.array(*map(F.lit, names)), F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))) \
+        if names else F.lit(1).cast("bigint")
+    row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    return frame.withColumn("line_no", (file - 1) * (1 << 44) + F.col("_metadata.file_block_start") + row + 2)
 
 
 def bind_columns(frame: DataFrame, columns: Sequence[str]) -> list[Column]:
@@ -65,24 +72,6 @@ def bind_columns(frame: DataFrame, columns: Sequence[str]) -> list[Column]:
             else F.lit(None).cast("string").alias(c) for c in columns]
 
 
-def spread(frame: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer partitions than the cluster has cores.
-
-    A file written as one large row group is read by a single task however it is split,
-    which would leave the CPU-heavy cleaning on one core. Large inputs made of many row
-    groups already have enough partitions and pass through unchanged.
-    """
-    try:
-        cores = frame.sparkSession.sparkContext.defaultParallelism
-        partitions = frame.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan as planned.
-        return frame
-    if partitions < cores:
-        return frame.repartition(cores)
-    return frame
-
-
 def scan_lines(exports: Sequence[Export], spec: StageSpec, with_seq: bool = False) -> DataFrame:
     """All lines of the exports as one frame of trimmed text cells.
 
@@ -92,7 +81,7 @@ def scan_lines(exports: Sequence[Export], spec: StageSpec, with_seq: bool = Fals
     """
     frames = []
     for export in exports:
-        bound = spread(export.frame).select(
+        bound = export.frame.select(
             F.lit(export.source).alias("source"),
             F.col("line_no").cast("bigint").alias("line_no"),
             *bind_columns(export.frame, spec.columns),
