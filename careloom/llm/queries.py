@@ -14,6 +14,7 @@ from careloom.llm import (
     packing,
     personal_data,
     quality_rules,
+    repeated_bytes,
     secrets,
 )
 from careloom.llm.scratch import materialize
@@ -75,3 +76,8 @@ def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame
 def page_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every web page, learned from the documents."""
     return language_id.identify_languages(_table(spark, folder, "pages"), _table(spark, folder, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document stays once passages of 400 repeated bytes are gone."""
+    return repeated_bytes.remove_repeats(_table(spark, folder, "documents")).drop("kept_bytes")
