@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from careloom.llm.scratch import materialize
 from careloom.llm.words import mix, small_batches, text_bytes
@@ -140,11 +141,14 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_column: str = "doc_id"
     # Where an anchor stands in different surroundings, one of each kind is compared window by window.
     edges = wholes.where("kinds > 1").select("one.*").groupBy("doc", "size").agg(F.collect_list(F.struct("start", "number")).alias("runs"))
     windows = materialize(texts.select("doc", "size", "text").join(edges.hint("merge"), ["doc", "size"]).mapInArrow(
-        lambda batches: _windows(batches, length), "doc long, size long, start long, window long").distinct(), "windows")
-    shared = windows.groupBy("window").count().where("count > 1").select("window")
-    single = windows.join(shared, "window", "left_semi").select("doc", "size", "start", F.lit(1).cast("long").alias("number"))
-
+        lambda batches: _windows(batches, length), "doc long, size long, start long, window long"), "windows")
+    place = F.xxhash64("doc", "size", "start")    # equal texts bring equal places
+    shared = windows.groupBy("window").agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low < high").select("window")
+    single = windows.join(shared, "window", "left_semi").select(
+        "doc", "size", "start", F.lit(1).cast("long").alias("number")).distinct()
+
+    schema = T.StructType([T.StructField("id", docs.schema[id_column].dataType), *T.StructType.fromDDL(
+        "n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_bytes binary")])
     removed = repeated.union(single).groupBy("doc", "size").agg(F.collect_list(F.struct("start", "number")).alias("runs"))
     return texts.join(removed.hint("merge"), ["doc", "size"], "left").select("id", "text", "runs").mapInArrow(
-        lambda batches: _cut(batches, length), docs.select(F.col(id_column).alias("id"), F.lit(0).cast("long").alias("n_bytes"), F.lit(0).cast("long").alias("n_removed"),
-        F.lit(0).cast("long").alias("n_spans"), F.lit("").alias("kept_sha256"), F.lit(b"").alias("kept_bytes")).schema).withColumnRenamed("id", id_column)
+        lambda batches: _cut(batches, length), schema).withColumnRenamed("id", id_column)
