@@ -13,6 +13,7 @@ The stage load, per kind of export (caregivers or visits), files taken in load o
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +24,8 @@ from careloom.operators.upsert import upsert_last_wins
 from careloom.schemas import StageSpec
 from careloom.sources.exports import Export, scan_lines
 
+logger = logging.getLogger(__name__)
+
 # Internal line flag: a count cell held text that is no readable number.
 UNREADABLE_COUNT = "_unreadable_count"
 
@@ -111,11 +114,14 @@ def load_metrics(exports: Sequence[Export], spec: StageSpec) -> DataFrame:
     return files.join(counts, ["source", "_seq"], "left").na.fill(0)
 
 
-def first_failing_seq(exports: Sequence[Export], spec: StageSpec) -> Column:
-    """Scalar subquery: load position of the first file with a keyed cast reject."""
+def first_failing_seq(exports: Sequence[Export], spec: StageSpec) -> int:
+    """Load position of the first file with a keyed cast reject, which a warning names."""
     lines = clean_lines(scan_lines(exports, spec, with_seq=True), spec)
-    failing = lines.filter(F.col("_rejected"))
-    return failing.select(F.coalesce(F.min("_seq"), F.lit(_NO_FAILURE))).scalar()
+    seq, source = lines.filter("_rejected").agg(F.min("_seq"), F.min_by("source", "_seq")).first()
+    if seq is None:
+        return _NO_FAILURE
+    logger.warning("%s holds a keyed line with a cell that does not cast; it and later files are left out", source)
+    return seq
 
 
 def keyless_lines(exports: Sequence[Export], spec: StageSpec) -> DataFrame:
@@ -226,8 +232,8 @@ def build_stage(exports: Sequence[Export], spec: StageSpec,
     """The stage after loading `exports` in order onto `prior`, as a lazy DataFrame.
 
     With `validate`, files from the first one holding a keyed cast reject onwards are
-    left out, as their loads would fail; the check is a scalar subquery over the key and
-    cast columns only.
+    left out, as their loads would fail; the check runs first, over the key and cast
+    columns only.
 
     `columns` limits the result to a subset of the stage columns (the key is always
     kept). The winning line per key does not depend on the columns carried, and the

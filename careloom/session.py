@@ -38,18 +38,21 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared folder for checkpoints and the jobs' own tables.
 
-    When the setting is absent (a local session, as in tests) a fresh local folder is
-    created and registered, so that ``checkpoint()`` and the jobs' scratch tables work.
+    The cluster names it in ``spark.checkpoint.dir``, or the application has set it on the
+    Spark context. A local session without either gets a fresh local folder; on a cluster
+    that would lose data, so there it is an error.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        configured = _LOCAL_DIRS.get(sc.applicationId)
+        configured = sc.getCheckpointDir() or _LOCAL_DIRS.get(sc.applicationId)
     if not configured:
+        if sc.master.split("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="careloom-ckpt-")
         _LOCAL_DIRS[sc.applicationId] = configured
     if sc.getCheckpointDir() is None:

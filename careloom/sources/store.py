@@ -27,6 +27,16 @@ _COMMIT_SCHEMA = T.StructType([
 ])
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The Parquet table at `path`; an empty one if nothing has been written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 class SnapshotStore:
     """Versioned Parquet tables under one root folder."""
 
@@ -64,16 +74,8 @@ class SnapshotStore:
         return snapshot_id
 
     # -- reading ------------------------------------------------------------------------
-    def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self.root}/_commits")
-        except AnalysisException:
-            return None
-
     def latest_snapshot(self, table: str) -> str | None:
-        commits = self._commits()
-        if commits is None:
-            return None
+        commits = read_or_empty(self.spark, f"{self.root}/_commits", _COMMIT_SCHEMA)
         row = (commits.filter(F.col("table_name") == table)
                .orderBy(F.col("committed_at").desc(), F.col("snapshot_id").desc())
                .select("snapshot_id").first())
