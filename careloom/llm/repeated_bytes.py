@@ -139,8 +139,10 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_column: str = "doc_id"
 
     # Where an anchor stands in different surroundings, one of each kind is compared window by window.
     edges = wholes.where("kinds > 1").select("one.*").groupBy("doc", "size").agg(F.collect_list(F.struct("start", "number")).alias("runs"))
-    windows = materialize(texts.select("doc", "size", "text").join(edges.hint("merge"), ["doc", "size"]).mapInArrow(
-        lambda batches: _windows(batches, length), "doc long, size long, start long, window long").distinct(), "windows")
+    # Repeated texts meet in the join's partitions, so dropping them there needs no further shuffle.
+    edged = texts.select("doc", "size", "text").join(edges.hint("merge"), ["doc", "size"]).dropDuplicates(["doc", "size"])
+    windows = materialize(edged.mapInArrow(
+        lambda batches: _windows(batches, length), "doc long, size long, start long, window long"), "windows")
     shared = windows.groupBy("window").count().where("count > 1").select("window")
     single = windows.join(shared, "window", "left_semi").select("doc", "size", "start", F.lit(1).cast("long").alias("number"))
 
