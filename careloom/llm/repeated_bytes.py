@@ -57,7 +57,8 @@ def least(values: np.ndarray, size: int) -> np.ndarray:
 
 def _anchors(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     piece = length * 5 // 8
-    for batch in small_batches(batches, "text"):
+    # A dozen arrays hold eight bytes for each byte of a batch.
+    for batch in small_batches(batches, "text", size=1_000_000):
         data, offsets = text_bytes(batch.column("text"))
         if len(data) < length:
             continue
@@ -131,14 +132,16 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_column: str = "doc_id"
                         text.alias("text"))
     runs = materialize(texts.where(F.col("size") >= length).select("doc", "size", "text").mapInArrow(
         lambda batches: _anchors(batches, length), "doc long, size long, start long, number long, anchor long, whole long"), "anchors")
-    wholes = runs.groupBy("anchor", "whole").agg(F.count("*").alias("copies"), F.min_by(F.struct("doc", "size", "start", "number"), "doc").alias("one"))
-    anchors = wholes.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum("copies").alias("rows")).where("rows > 1")
-    wholes = materialize(wholes.join(anchors.select("anchor", "kinds"), "anchor"), "pieces")
-    repeated = runs.join(wholes.where("copies > 1").select("anchor", "whole"), ["anchor", "whole"], "left_semi").select(
+    # Most anchors are unique; their rows go before anything wider is grouped.
+    crowded = runs.groupBy("anchor").agg(F.count("*").alias("rows"), (F.min("whole") < F.max("whole")).alias("mixed")).where("rows > 1")
+    pieces = materialize(runs.join(crowded.select("anchor", "mixed"), "anchor"), "pieces")
+    wholes = materialize(pieces.groupBy("anchor", "whole", "mixed").agg(
+        F.count("*").alias("copies"), F.min_by(F.struct("doc", "size", "start", "number"), "doc").alias("one")), "wholes")
+    repeated = pieces.join(wholes.where("copies > 1").select("anchor", "whole"), ["anchor", "whole"], "left_semi").select(
         "doc", "size", "start", "number").distinct()
 
     # Where an anchor stands in different surroundings, one of each kind is compared window by window.
-    edges = wholes.where("kinds > 1").select("one.*").groupBy("doc", "size").agg(F.collect_list(F.struct("start", "number")).alias("runs"))
+    edges = wholes.where("mixed").select("one.*").groupBy("doc", "size").agg(F.collect_list(F.struct("start", "number")).alias("runs"))
     # Repeated texts meet in the join's partitions, so dropping them there needs no further shuffle.
     edged = texts.select("doc", "size", "text").join(edges.hint("merge"), ["doc", "size"]).dropDuplicates(["doc", "size"])
     windows = materialize(edged.mapInArrow(
