@@ -13,12 +13,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from careloom.plans import insights as I
 from careloom.plans import marts as M
 from careloom.plans import model as MD
 from careloom.plans import quality as Q
 from careloom.plans import refresh as RF
 from careloom.plans import reports as R
 from careloom.plans import stage as S
+from careloom.plans import views as V
 from careloom.plans.caredata import CareData
 from careloom.schemas import CAREGIVERS, CARELOGS
 from careloom.session import configure
@@ -218,6 +220,47 @@ def visit_shift_labels(spark: SparkSession, folder: str) -> DataFrame:
     return M.visit_shift_labels(_data(spark, folder).visits)
 
 
+def agency_documentation(spark: SparkSession, folder: str) -> DataFrame:
+    """Documentation measures rolled up to the agency that ran each visit."""
+    return M.agency_documentation(_data(spark, folder).visits)
+
+
+def mart_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Load, publish the model and name its marts as SQL views; rows of each view."""
+    data = _data(spark, folder)
+    warehouse = RF.Warehouse(spark, RF.new_warehouse(spark))
+    RF.load_stage(data, warehouse, "caregivers")
+    RF.load_stage(data, warehouse, "carelogs")
+    RF.publish_model(warehouse)
+    V.register_views(MD.read_model(warehouse.model))
+    return V.view_counts(spark)
+
+
+# -- follow-ups ---------------------------------------------------------------------------
+
+def split_visit_chains(spark: SparkSession, folder: str) -> DataFrame:
+    """Chains of split visits with each caregiver's clocked minutes."""
+    return I.split_visit_chains(_data(spark, folder).visits)
+
+
+def restated_weeks(spark: SparkSession, folder: str) -> DataFrame:
+    """Caregiver weeks whose clocked minutes the later visit export changed."""
+    data = _data(spark, folder)
+    return I.restated_weeks(MD.carevisit_rows(data.first_exports_only().stage_carelog_facts),
+                            MD.carevisit_rows(data.stage_carelog_facts))
+
+
+def suspicious_documentation(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits with notes that deserve a second look."""
+    data = _data(spark, folder)
+    return I.suspicious_documentation(data.visits, data.stage_carelogs)
+
+
+def caregiver_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of caregivers still working, by starting month and months since."""
+    return I.caregiver_retention(_data(spark, folder).visits)
+
+
 # -- reports ------------------------------------------------------------------------------
 
 def top_performers(spark: SparkSession, folder: str) -> DataFrame:

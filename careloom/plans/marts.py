@@ -186,8 +186,9 @@ def duration_outliers_approx(visits: DataFrame, rules: Rules = DEFAULT_RULES,
 # -- documentation ------------------------------------------------------------------------
 
 def documentation_consistency(visits: DataFrame, rules: Rules = DEFAULT_RULES,
-                              approx_accuracy: int | None = None) -> DataFrame:
-    """Per caregiver: clocked visits, detailed notes, median note length, detailed rate.
+                              approx_accuracy: int | None = None,
+                              key: str = "caregiver_id") -> DataFrame:
+    """Per caregiver, or other `key`: clocked visits, detailed notes, median note length, detailed rate.
 
     The exact median is Spark's ``percentile`` aggregate, whose buffer per caregiver is
     a map from note length to count: bounded by the distinct lengths, not the visits,
@@ -197,16 +198,21 @@ def documentation_consistency(visits: DataFrame, rules: Rules = DEFAULT_RULES,
     chars = F.when(clocked, F.col("comment_chars"))
     median = (F.percentile(chars, 0.5) if approx_accuracy is None
               else F.percentile_approx(chars, 0.5, approx_accuracy).cast("double"))
-    agg = visits.groupBy("caregiver_id").agg(
+    agg = visits.groupBy(key).agg(
         F.count_if(clocked).alias("completed"),
         F.count_if(clocked & (F.col("comment_chars") >= rules.detailed_min_chars)).alias("detailed"),
         median.alias("median_chars"))
-    return agg.select("caregiver_id", "completed", "detailed",
+    return agg.select(key, "completed", "detailed",
                       F.col("median_chars").cast("double").alias("median_chars"),
                       F.when(F.col("completed") > 0,
                              F.col("detailed") / F.col("completed")).alias("detailed_rate"))
 
 
+def agency_documentation(visits: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Documentation measures per agency that ran the visit (NULL agency is one group)."""
+    return documentation_consistency(visits, rules, key="agency_id")
+
+
 # -- weekly hours and overtime ------------------------------------------------------------
 
 def weekly_totals(visits: DataFrame, rules: Rules = DEFAULT_RULES, zone: str = "UTC") -> DataFrame:

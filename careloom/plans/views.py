@@ -7,7 +7,10 @@ was registered over, so Catalyst pushes filters and prunes columns through them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from careloom.plans import marts as M
 from careloom.plans.model import Model
@@ -16,8 +19,8 @@ from careloom.rules import DEFAULT_RULES, Rules
 # Mart view names, as the reporting layer knows them.
 MART_VIEWS = (
     "mart_visit_base", "mart_completed_visits", "mart_reliability_by_caregiver",
-    "mart_duration_stats", "mart_duration_outliers", "mart_documentation_consistency", "mart_overtime_by_week", "mart_weekly_hours",
-    "mart_overlapping_visits", "mart_visit_shift_labels",
+    "mart_duration_stats", "mart_duration_outliers", "mart_documentation_consistency",
+    "mart_overtime_by_week",
 )
 
 
@@ -46,3 +49,10 @@ def register_views(model: Model, rules: Rules = DEFAULT_RULES) -> list[str]:
         frame.createOrReplaceTempView(name)
         names.append(name)
     return names
+
+
+def view_counts(spark: SparkSession) -> DataFrame:
+    """How many rows a query by name finds in each of the seven reporting views."""
+    counts = [spark.table(name).agg(F.count("*").alias("row_count")).select(F.lit(name).alias("view_name"), "row_count")
+              for name in MART_VIEWS]
+    return reduce(DataFrame.unionByName, counts)
