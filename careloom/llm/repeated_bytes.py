@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careloom.llm.scratch import materialize
+from careloom.llm.scratch import discard, materialize
 from careloom.llm.words import mix, small_batches, text_bytes
 
 _BASE = 0x5851F42D4C957F2D
@@ -135,6 +135,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_column: str = "doc_id"
     # Most anchors are unique; their rows go before anything wider is grouped.
     crowded = runs.groupBy("anchor").agg(F.count("*").alias("rows"), (F.min("whole") < F.max("whole")).alias("mixed")).where("rows > 1")
     pieces = materialize(runs.join(crowded.select("anchor", "mixed"), "anchor"), "pieces")
+    discard(runs)
     wholes = materialize(pieces.groupBy("anchor", "whole", "mixed").agg(
         F.count("*").alias("copies"), F.min_by(F.struct("doc", "size", "start", "number"), "doc").alias("one")), "wholes")
     repeated = pieces.join(wholes.where("copies > 1").select("anchor", "whole"), ["anchor", "whole"], "left_semi").select(
