@@ -204,9 +204,10 @@ def test_csv_exports_stage_like_parquet_exports(spark, sf0001, tmp_path):
         (frame.drop("line_no").coalesce(1).write.option("header", True).option("escape", '"')
          .option("quoteAll", True).option("emptyValue", "").csv(f"{folder}/{name}"))
         paths[name] = f"{folder}/{name}"
+    loaded_at = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
     csv = CareData.from_csv(spark, [paths[n] for n in CAREGIVER_EXPORTS],
-                            [paths[n] for n in CARELOG_EXPORTS])
-    parquet = CareData.from_folder(spark, sf0001)
+                            [paths[n] for n in CARELOG_EXPORTS], loaded_at=loaded_at)
+    parquet = CareData.from_folder(spark, sf0001, loaded_at=loaded_at)
     for got, want in ((csv.stage_carelogs, parquet.stage_carelogs),
                       (csv.stage_caregivers, parquet.stage_caregivers)):
         assert got.count() == want.count() > 0
