@@ -9,13 +9,15 @@ without spaces is tested in the alphabet that it seems to use:
 * runs: do symbols of the alphabet's upper and lower half alternate as chance would have it?
 * serial correlation: are neighbours related?
 
-A string that fails is no secret. Of the others, those count that ordinary text of their
-length would hardly produce. A corpus has many strings, so the limit for each range of
-lengths follows from the false-discovery rate that is accepted there.
+A string that fails is no secret. Of the others, those count that ordinary text would hardly
+produce: its symbols are less evenly spread, and its neighbours are those of the corpus's
+short words. A corpus has many strings, so the limit for each range of lengths follows from
+the false-discovery rate that is accepted there.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,6 +48,13 @@ ALPHABETS = {
 # Chance that two letters of European text are equal, and that three are.
 TEXT_PAIRS, TEXT_TRIPLES = 0.065, 0.0054
 
+# Words of fewer symbols show which neighbours are ordinary; from here on they may be passwords.
+WORD_BELOW = 12
+# Share of neighbours in ordinary strings that may be any two symbols, as where words are joined.
+JOINTS = 0.05
+# A p-value is the better of two, one of them for any of seven alphabets and two ways to write a word.
+CHOICES = 2 * 7 * 2
+
 # Highest test value (in standard deviations) that a random string may show.
 HIGHEST = 3.5
 # Lengths from which a new range begins; p-values are kept in tenths of a power of ten.
@@ -53,10 +62,29 @@ RANGES = [20, 26, 32, 40, 64, 128]
 TENTHS = 400
 
 
-def battery(value: Column) -> Column:
+def ordinary_neighbours(texts: DataFrame) -> np.ndarray:
+    """log10 of how likely each symbol follows another in the short words of column ``text``.
+
+    Row 0 is for a string's first symbol; the others follow the order of the widest alphabet.
+    """
+    symbols = ALPHABETS[""]
+    words = texts.select(F.explode(F.split("text", "[^A-Za-z0-9+/_-]+")).alias("word")).groupBy("word").count().where(
+        F.length("word").between(1, WORD_BELOW - 1))
+    pairs = words.select("count", F.explode(F.transform(F.sequence(F.lit(0), F.length("word") - 1), lambda at: F.when(
+        at == 0, F.substring("word", 1, 1)).otherwise(F.col("word").substr(at, F.lit(2))))).alias("pair"))
+    counts = np.zeros((len(symbols) + 1, len(symbols)))
+    for pair, n in pairs.groupBy("pair").agg(F.sum("count")).collect():
+        counts[symbols.index(pair[0]) + 1 if len(pair) == 2 else 0, symbols.index(pair[-1])] = n
+    single = (counts.sum(axis=0) + 1) / (counts.sum() + len(symbols))
+    counts[0] = counts.sum(axis=0)
+    learned = (counts + len(symbols) * single) / (counts.sum(axis=1, keepdims=True) + len(symbols))
+    return np.log10((1 - JOINTS) * learned + JOINTS / len(symbols))
+
+
+def battery(value: Column, neighbourly: np.ndarray) -> Column:
     """The tests of one string, as a struct: ``odd``, the largest deviation from randomness
-    in standard deviations, and ``p``, a bound on how likely text of this length has
-    symbols as evenly spread, as ``-10 log10``.
+    in standard deviations, and ``p``, a bound on how likely ordinary text looks as random,
+    as ``-10 log10``. `neighbourly` is from :func:`ordinary_neighbours`.
     """
     alphabet = F.lit(ALPHABETS[""])
     for pattern, symbols in reversed(ALPHABETS.items()):
@@ -85,8 +113,18 @@ def battery(value: Column) -> Column:
     spread = F.sqrt(4 / n * (TEXT_TRIPLES - TEXT_PAIRS ** 2) + 2 * TEXT_PAIRS / (n * n))
     below = F.greatest((TEXT_PAIRS - pairs) / spread, F.lit(0.0))
     # Half of exp(-z^2 / 2) is never less than the normal distribution's tail.
-    tail = F.least(F.floor(10 * (below * below / 2 + 0.693) / 2.302585), F.lit(TENTHS)).cast("int")
-    return F.struct(F.greatest(uniform, F.abs(runs), F.abs(serial)).alias("odd"), F.when(below > 0, tail).otherwise(0).alias("p"))
+    spread_tail = F.when(below > 0, (below * below / 2 + 0.693) / 2.302585).otherwise(0.0)
+
+    # The chance that an ordinary string is t times as likely among random ones is at most 1 / t.
+    # Words in capitals are as ordinary as others.
+    written = F.when(value.rlike("[a-z]"), value).otherwise(F.lower(value))
+    codes = F.transform(F.filter(F.split(written, ""), lambda c: c != ""), lambda c: F.instr(F.lit(ALPHABETS[""]), c))
+    table = F.lit(neighbourly.ravel())
+    ordinary = total(F.zip_with(F.concat(F.array(F.lit(0)), F.slice(codes, F.lit(1), F.size(codes) - 1)), codes,
+                                lambda a, b: F.element_at(table, a * len(ALPHABETS[""]) + b)))
+    better = F.greatest(spread_tail, -ordinary - n * F.log10(k)) - float(np.log10(CHOICES))
+    tail = F.greatest(F.least(F.floor(10 * better), F.lit(TENTHS)), F.lit(0)).cast("int")
+    return F.struct(F.greatest(uniform, F.abs(runs), F.abs(serial)).alias("odd"), tail.alias("p"))
 
 
 def accepted(counts: dict[int, int], rate: float) -> int:
@@ -115,8 +153,9 @@ def find_secrets(docs: DataFrame, rate: float = 0.01, id_column: str = "doc_id",
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     found = with_spans(texts, PATTERNS).drop("text").withColumn("assign", F.filter("assign", lambda span: span["value"].rlike(_ASSIGNED)))
+    neighbourly = ordinary_neighbours(texts)
     found = found.withColumn("random", apart_from("random", KINDS)).withColumn("random", F.transform("random", lambda span: span.withField(
-        "tests", battery(span["value"]))))
+        "tests", battery(span["value"], neighbourly))))
     seen = materialize(found, "secrets")
 
     def band(span: str) -> Column:
