@@ -6,9 +6,10 @@ tokens. The lines of one leaf share a template: the tokens that most of them hav
 same place; what varies is a variable field. A line that agrees with its leaf's template in
 most places belongs to it; any other line is its own template.
 
-A template is boilerplate if it stands in several documents amid different neighbours. Near
-copies of one document share their lines too, but with the same lines around them. Those
-stay, for near-duplicate removal to keep one of the copies.
+A template is boilerplate if it stands in several unrelated documents. Near copies of one
+document share their lines too, but most other words as well, and count as one. Their lines
+stay, for near-duplicate removal to keep one of the copies. MinHash tells: of two texts that
+agree in a whole band of minima, only one counts.
 """
 
 from __future__ import annotations
@@ -22,6 +23,11 @@ from careloom.llm.scratch import materialize
 DEPTH = 3
 # Tokens with a digit are variable wherever they stand.
 FIELD = "<*>"
+# Near copies with a tenth of their words changed agree in a band but for 1 in 7,000; texts
+# that share a third of their words seldom do.
+BANDS, ROWS = 10, 5
+# Word pairs that stand for a text.
+PAIRS = 64
 
 
 def _tokens(line: Column) -> Column:
@@ -33,21 +39,37 @@ def _masked(tokens: Column) -> Column:
 
 
 def _lines(docs: DataFrame, text_column: str) -> DataFrame:
-    """The texts' lines that hold a word, by text and number, with hashes of their neighbours."""
+    """The texts' lines that hold a word, by text and number."""
     text = F.col(text_column)
     split = docs.where(text.isNotNull()).select(F.xxhash64(text).alias("doc"), F.length(text).alias("size"), F.split(text, "\n").alias("lines"))
-    numbered = F.transform("lines", lambda line, at: F.struct(
-        at.alias("at"), line.alias("line"), F.xxhash64(F.get("lines", at - 1)).alias("above"), F.xxhash64(F.get("lines", at + 1)).alias("below")))
+    numbered = F.transform("lines", lambda line, at: F.struct(at.alias("at"), line.alias("line")))
     worded = F.filter(numbered, lambda one: one["line"].rlike(r"[^\x20\t\x0B\f\r]"))
     return split.select("doc", "size", F.explode(worded).alias("one")).select("doc", "size", "one.*")
 
 
-def find_boilerplate(docs: DataFrame, text_column: str = "text", least_documents: int = 8, alike: float = 0.7,
-                     diverse: float = 0.5) -> DataFrame:
+def _bands(docs: DataFrame, text_column: str) -> DataFrame:
+    """A hash for each band of minima over a text's word pairs, as ``bands``."""
+    text = F.col(text_column)
+    words = docs.where(text.isNotNull()).select(F.xxhash64(text).alias("doc"), F.split(text, r"\s+").alias("words"))
+    pairs = F.zip_with("words", F.slice("words", 2, F.size("words")), lambda one, two: F.xxhash64(one, two))
+    least = words.select("doc", F.explode(F.slice(F.sort_array(F.array_distinct(pairs)), 1, PAIRS)).alias("pair"))
+    minima = least.groupBy("doc").agg(*(F.min(F.xxhash64("pair", F.lit(k))).alias(f"least{k}") for k in range(BANDS * ROWS)))
+    return minima.select("doc", F.array(*(
+        F.xxhash64(F.lit(band), *(f"least{band * ROWS + k}" for k in range(ROWS))) for band in range(BANDS))).alias("bands"))
+
+
+def _unrelated(held: DataFrame, bands: DataFrame) -> DataFrame:
+    """How many unrelated texts hold each template: those that agree in no band with a lesser one."""
+    first = held.join(bands, "doc").select("template", "doc", F.explode("bands").alias("band")).groupBy("template", "band").agg(
+        F.min("doc").alias("doc"))
+    return first.groupBy("template", "doc").count().where(F.col("count") == BANDS).groupBy("template").agg(
+        F.count("*").alias("unrelated"))
+
+
+def find_boilerplate(docs: DataFrame, text_column: str = "text", least_documents: int = 8, alike: float = 0.7) -> DataFrame:
     """The boilerplate lines of each distinct text: ``doc`` and ``size``, its hash and length, and ``dropped``, their numbers.
 
-    A template counts from `least_documents` different texts on, if the lines before it or
-    those after it are different in a share `diverse` of them. `alike` is the share of its
+    A template counts from `least_documents` unrelated texts on. `alike` is the share of its
     tokens that a line must have in common with its leaf's template.
     """
     tokens = _tokens(F.col("line"))
@@ -57,7 +79,7 @@ def find_boilerplate(docs: DataFrame, text_column: str = "text", least_documents
         F.col("count") >= least_documents).select("leaf"), "leaves")
 
     around = placed.join(leaves, "leaf", "left_semi").select(
-        "doc", "size", "at", "above", "below", "leaf", _masked(tokens).alias("tokens"))
+        "doc", "size", "at", "leaf", _masked(tokens).alias("tokens"))
     lines = materialize(around.dropDuplicates(["doc", "size", "at"]), "shared-lines")
     usual = lines.select("leaf", F.posexplode("tokens").alias("place", "token")).groupBy("leaf", "place", "token").count()
     sizes = lines.groupBy("leaf").count().withColumnRenamed("count", "lines")
@@ -67,12 +89,12 @@ def find_boilerplate(docs: DataFrame, text_column: str = "text", least_documents
     same = F.size(F.filter(F.transform("tokens", lambda token, place: token == F.element_at("template", place)), lambda equal: equal))
     fits = F.coalesce(same >= alike * F.size("tokens"), F.lit(False))
     templated = materialize(lines.join(constant, "leaf", "left").select(
-        "doc", "size", "at", "above", "below",
+        "doc", "size", "at",
         F.when(fits, F.xxhash64("leaf")).otherwise(F.xxhash64("leaf", "tokens")).alias("template")), "templates")
-    documents = F.approx_count_distinct("doc")
-    recurring = templated.groupBy("template").agg(
-        documents.alias("documents"), F.greatest(F.approx_count_distinct("above"), F.approx_count_distinct("below")).alias("places")).where(
-        (F.col("documents") >= least_documents) & (F.col("places") >= diverse * F.col("documents")))
+    held = templated.select("template", "doc").distinct()
+    frequent = held.groupBy("template").count().where(F.col("count") >= least_documents)
+    recurring = _unrelated(held.join(frequent, "template", "left_semi"), _bands(docs, text_column)).where(
+        F.col("unrelated") >= least_documents)
     return templated.join(recurring.select("template"), "template", "left_semi").groupBy("doc", "size").agg(
         F.sort_array(F.collect_set("at")).alias("dropped"))
 

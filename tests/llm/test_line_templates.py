@@ -40,6 +40,26 @@ def test_recurring_templates_go_and_the_rest_stays(spark):
         assert row.text == (None if before[row.doc_id] is None else "\n".join(kept))
 
 
+def test_notices_of_several_lines_go_wherever_they_stand(spark):
+    rng = random.Random(10)
+    notice, ending = [line(rng, 8) for _ in range(4)], line(rng, 7)
+    rows = []
+    for k in range(30):
+        own = [line(rng, 25) for _ in range(6)]
+        place = rng.choice([0, 3, 6])
+        rows.append((k, "\n".join([*own[:place], *notice[:2], "", *notice[2:], *own[place:], ending])))
+    # Many near copies of one text that holds the notice, too.
+    copied = [line(rng, 12) for _ in range(30)]
+    for k in range(100, 400):
+        copy = list(copied)
+        copy[rng.randrange(30)] = line(rng, 12)
+        rows.append((k, "\n".join([*copy[:10], *notice, *copy[10:], ending])))
+    before = dict(rows)
+    for row in drop_boilerplate(documents(spark, rows)).collect():
+        lines = before[row.doc_id].split("\n")
+        assert [lines[k] for k in row.dropped_lines] == [*notice, ending], row.doc_id
+
+
 def test_no_documents_and_clashing_columns(spark):
     assert drop_boilerplate(documents(spark, [])).count() == 0
     docs = documents(spark, [(1, "a\nb")]).withColumnsRenamed({"lang": "dropped_lines", "source": "size"})
