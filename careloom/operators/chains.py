@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careloom.session import checkpoint_dir
+from careloom.sources.scratch import discard, materialize
 
 
 def chain_heads(parents: DataFrame) -> DataFrame:
@@ -15,15 +15,17 @@ def chain_heads(parents: DataFrame) -> DataFrame:
     circle, the circle's smallest id is the head. Each round doubles the steps taken, so a
     chain of n rows needs about log2(n) joins.
     """
-    checkpoint_dir(parents.sparkSession)
     # `low` is the smallest id on the way from the node up to, but without, `to`.
-    links = parents.select("node", F.col("parent").alias("to"), F.col("node").alias("low")).checkpoint()
+    table = materialize(parents.select("node", F.col("parent").alias("to"), F.col("node").alias("low")), "chain-links")
+    links = table
     before = None
     while True:
         above = links.select(F.col("node").alias("to"), F.col("to").alias("further"), F.col("low").alias("low_above"))
-        stepped = links.join(above, "to", "left").select(
+        stepped = materialize(links.join(above, "to", "left").select(
             "node", F.coalesce("further", "to").alias("to"), F.least("low", "low_above").alias("low"),
-            F.col("further").isNotNull().alias("open"), (F.col("low_above") < F.col("low")).alias("lower")).checkpoint()
+            F.col("further").isNotNull().alias("open"), (F.col("low_above") < F.col("low")).alias("lower")), "chain-links")
+        discard(table)
+        table = stepped
         state = stepped.where("open").agg(
             F.count("*").alias("open"), F.count_distinct("to").alias("ends"), F.count_if("lower").alias("lower")).first()
         links = stepped.select("node", "to", "low")

@@ -12,8 +12,8 @@ buffer; instead each rank is found by histogram refinement (a radix select):
 3. keep the bucket holding the rank and repeat until the bucket is one value wide.
 
 Each round divides the range by `buckets`, so microsecond durations spanning days
-resolve in three rounds whatever the row count or skew. The input is checkpointed once
-so rounds reread a single column instead of recomputing its lineage.
+resolve in three rounds whatever the row count or skew. The input is written out once so
+rounds reread a single column instead of recomputing its lineage.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careloom.session import checkpoint_dir
+from careloom.sources.scratch import materialize
 
 DEFAULT_BUCKETS = 16384
 
@@ -55,16 +55,16 @@ class Percentiles:
 
 
 def exact_percentiles(values: DataFrame, column: str, probs: Sequence[float],
-                      buckets: int = DEFAULT_BUCKETS, materialize: bool = True) -> Percentiles:
+                      buckets: int = DEFAULT_BUCKETS, stored: bool = False) -> Percentiles:
     """Exact continuous percentiles at `probs` of the non-NULL values of `column`.
 
-    `column` must be integral (counts, microseconds).
+    `column` must be integral (counts, microseconds). `stored` says that `values` reads a
+    table as it is, which each round may then do anew.
     """
     v = F.col(column).cast("long")
     single = values.select(v.alias("v")).filter(F.col("v").isNotNull())
-    if materialize:
-        checkpoint_dir(values.sparkSession)
-        single = single.checkpoint(eager=True)
+    if not stored:
+        single = materialize(single, "percentile-values")
     stats = single.agg(F.count("*").alias("n"), F.min("v").alias("lo"),
                        F.max("v").alias("hi")).first()
     n = stats["n"]

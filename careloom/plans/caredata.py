@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from careloom.plans.model import Model, model_tables
 from careloom.plans.stage import UNREADABLE_COUNT, build_stage
 from careloom.schemas import CAREGIVERS, CARELOGS
-from careloom.session import checkpoint_dir
 from careloom.sources.exports import Export, read_export_csv, read_export_table
+from careloom.sources.scratch import materialize
 
 # Export tables in load order, as landed next to each other in one folder.
 CAREGIVER_EXPORTS = ("caregiver_file", "caregiver_reload")
@@ -25,19 +25,14 @@ def exports_in_folder(spark: SparkSession, folder: str, names: tuple[str, ...])
             for seq, name in enumerate(names)]
 
 
-def _checkpointed(frame: DataFrame) -> DataFrame:
-    checkpoint_dir(frame.sparkSession)
-    return frame.checkpoint()
-
-
 @dataclass
 class CareData:
     """The caregiver and visit exports of one load, and everything derived from them.
 
     The caregiver stage and the visit facts are read by a reference check and again by
-    the job itself. They are checkpointed on shared storage when first asked for, anew for
-    each instance: a later call reads the exports as they are then, and a lost executor
-    loses nothing. The visit facts leave out the notes text, the widest column.
+    the job itself. They are written to shared storage when first asked for, anew for each
+    instance: a later call reads the exports as they are then, and a lost executor loses
+    nothing. The visit facts leave out the notes text, the widest column.
     """
 
     caregiver_exports: list[Export]
@@ -68,7 +63,7 @@ class CareData:
 
     @cached_property
     def stage_caregivers(self) -> DataFrame:
-        return _checkpointed(build_stage(self.caregiver_exports, CAREGIVERS, self.loaded_at))
+        return materialize(build_stage(self.caregiver_exports, CAREGIVERS, self.loaded_at), "stage-caregivers")
 
     @cached_property
     def stage_carelogs(self) -> DataFrame:
@@ -82,9 +77,9 @@ class CareData:
         the quality checks: the visit fact, the reference check and the checks all derive
         from it.
         """
-        return _checkpointed(build_stage(
+        return materialize(build_stage(
             self.carelog_exports, CARELOGS, self.loaded_at,
-            columns=[c for c in CARELOGS.columns if c != "documentation"], extra=[UNREADABLE_COUNT]))
+            columns=[c for c in CARELOGS.columns if c != "documentation"], extra=[UNREADABLE_COUNT]), "visit-facts")
 
     @cached_property
     def model(self) -> Model:
