@@ -10,6 +10,7 @@ from careloom.llm import (
     language_id,
     line_templates,
     lm_scoring,
+    mixing,
     near_dedup,
     packing,
     personal_data,
@@ -81,3 +82,10 @@ def page_languages(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document stays once passages of 400 repeated bytes are gone."""
     return repeated_bytes.remove_repeats(_table(spark, folder, "documents")).drop("kept_bytes")
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix by source weights takes."""
+    measured = materialize(mixing.measure(_table(spark, folder, "documents"), ["doc_id"]), "mix-sizes")
+    mixed = mixing.apply_plan(measured, mixing.plan_mix(measured))
+    return mixed.select("doc_id", "mix.size", "mix.source_size", "mix.target", "mix.taken")

@@ -1,37 +1,5 @@
-"""Intermediate tables on the cluster's shared storage."""
+"""Intermediate tables of the corpus operators."""
 
-from __future__ import annotations
+from careloom.sources.scratch import discard, materialize
 
-import uuid
-from weakref import WeakKeyDictionary
-
-from pyspark.sql import DataFrame
-
-from careloom.session import checkpoint_dir
-
-# Folders written by `materialize`, by the table that reads them.
-_FOLDERS: WeakKeyDictionary = WeakKeyDictionary()
-
-
-def materialize(frame: DataFrame, name: str) -> DataFrame:
-    """Write `frame` as Parquet below the shared checkpoint folder and read it back.
-
-    Cuts lineage like ``checkpoint()``, but compressed and column by column, and any
-    executor can read it after another one is lost. The folder is removed when the
-    application ends, or by :func:`discard`.
-    """
-    spark = frame.sparkSession
-    path = f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
-    frame.write.parquet(path)
-    files.deleteOnExit(folder)
-    table = spark.read.schema(frame.schema).parquet(path)
-    _FOLDERS[table] = (files, folder)
-    return table
-
-
-def discard(table: DataFrame) -> None:
-    """Remove the folder of a table from :func:`materialize` once all that reads it is written."""
-    files, folder = _FOLDERS.pop(table)
-    files.delete(folder, True)
+__all__ = ["discard", "materialize"]
