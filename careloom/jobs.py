@@ -50,14 +50,16 @@ def ingest_caregivers(spark: SparkSession, folder: str,
                       loaded_at: dt.datetime | None = None) -> DataFrame:
     """Load both caregiver exports into a new stage snapshot and return the stage."""
     warehouse = RF.Warehouse(spark, RF.new_warehouse(spark))
-    return RF.load_stage(_data(spark, folder, loaded_at), warehouse, "caregivers")
+    RF.load_stage(_data(spark, folder, loaded_at), warehouse, "caregivers")
+    return warehouse.stage.read(CAREGIVERS.name)
 
 
 def ingest_carelogs(spark: SparkSession, folder: str,
                     loaded_at: dt.datetime | None = None) -> DataFrame:
     """Load both visit exports into a new stage snapshot and return the stage."""
     warehouse = RF.Warehouse(spark, RF.new_warehouse(spark))
-    return RF.load_stage(_data(spark, folder, loaded_at), warehouse, "carelogs")
+    RF.load_stage(_data(spark, folder, loaded_at), warehouse, "carelogs")
+    return warehouse.stage.read(CARELOGS.name)
 
 
 def ingest_load_metrics(spark: SparkSession, folder: str) -> DataFrame:

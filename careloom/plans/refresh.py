@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +12,13 @@ from pyspark.sql import functions as F
 from careloom.plans import model as MD
 from careloom.plans import reports as R
 from careloom.plans.caredata import CareData
-from careloom.plans.ingest import ingest
+from careloom.plans.ingest import IngestReport, ingest
 from careloom.schemas import CAREGIVERS, CARELOGS, MODEL_TABLES
 from careloom.session import checkpoint_dir
 from careloom.sources.store import SnapshotStore
 
+logger = logging.getLogger(__name__)
+
 
 def new_warehouse(spark: SparkSession, name: str = "warehouse") -> str:
     """A fresh folder for stage, model and report snapshots under the shared checkpoint folder."""
@@ -34,12 +37,14 @@ class Warehouse:
 
 
 def load_stage(data: CareData, warehouse: Warehouse, kind: str,
-               loaded_at: dt.datetime | None = None) -> DataFrame:
-    """Load one kind of export (``caregivers`` or ``carelogs``) and return the stage."""
+               loaded_at: dt.datetime | None = None, load_id: str | None = None) -> IngestReport:
+    """Load one kind of export (``caregivers`` or ``carelogs``); returns its line counts."""
     spec, exports = ((CAREGIVERS, data.caregiver_exports) if kind == "caregivers"
                      else (CARELOGS, data.carelog_exports))
-    ingest(exports, spec, warehouse.stage, loaded_at or data.loaded_at)
-    return warehouse.stage.read(spec.name)
+    report = ingest(exports, spec, warehouse.stage, loaded_at or data.loaded_at, load_id=load_id)
+    for source, lines in report.lines_ok.items():
+        logger.info("%s: %s lines loaded, %s skipped", source, lines, report.lines_skipped[source])
+    return report
 
 
 def publish_model(warehouse: Warehouse) -> DataFrame:
@@ -74,10 +79,11 @@ def nightly_refresh(data: CareData, warehouse: Warehouse,
     place. Returns ``name, row_count`` for the two stage tables, the nine model tables
     and the ten reports (21 rows).
     """
-    stage_cg = load_stage(data, warehouse, "caregivers", loaded_at)
-    stage_cl = load_stage(data, warehouse, "carelogs", loaded_at)
+    load_stage(data, warehouse, "caregivers", loaded_at)
+    load_stage(data, warehouse, "carelogs", loaded_at)
     model_counts = publish_model(warehouse)
     report_counts = run_reports(warehouse)
+    stage_cg, stage_cl = (warehouse.stage.read(spec.name) for spec in (CAREGIVERS, CARELOGS))
     stage_counts = (stage_cg.select(F.lit(CAREGIVERS.name).alias("name"),
                                     F.count("*").cast("bigint").alias("row_count"))
                     .unionByName(stage_cl.select(F.lit(CARELOGS.name).alias("name"),

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from careloom.functions import cleaning as C
 from careloom.operators.upsert import upsert_last_wins
 from careloom.schemas import StageSpec
-from careloom.sources.exports import Export, scan_lines
+from careloom.sources.exports import RAGGED, Export, scan_lines
 
 logger = logging.getLogger(__name__)
 
@@ -34,10 +34,10 @@ _NO_FAILURE = 2 ** 31 - 1
 
 
 class LoadError(RuntimeError):
-    """A file holds a keyed line whose cell does not cast; its load is refused."""
+    """A file holds a ragged line, or a keyed one whose cell does not cast; its load is refused."""
 
     def __init__(self, source: str, rejects: int):
-        super().__init__(f"{source}: {rejects} keyed line(s) hold a cell that does not cast")
+        super().__init__(f"{source}: {rejects} line(s) have too many or too few cells, or one that does not cast")
         self.source = source
         self.rejects = rejects
 
@@ -60,10 +60,11 @@ def clean_lines(lines: DataFrame, spec: StageSpec) -> DataFrame:
     """Typed lines: ``source``, ``line_no``, ``_seq``, typed columns and ``_rejected``.
 
     Three small projections: NULL-clean every (trimmed) cell; derive typed values (and
-    the parsed number of count cells); flag keyed lines holding a cast reject.
+    the parsed number of count cells); flag ragged lines and keyed ones holding a cast reject.
     """
+    ragged = F.col(RAGGED) if RAGGED in lines.columns else F.lit(False)
     cleaned = lines.select(
-        "source", "line_no", "_seq",
+        "source", "line_no", "_seq", ragged.alias(RAGGED),
         *[F.when(~F.col(c).isin(*C.NULL_TEXTS), F.col(c)).alias(c) for c in spec.columns])
     typed_cols = []
     for c in spec.columns:
@@ -79,7 +80,7 @@ def clean_lines(lines: DataFrame, spec: StageSpec) -> DataFrame:
                            text.isNotNull().alias(f"_has_{c}")]
         else:
             typed_cols.append(text)
-    typed = cleaned.select("source", "line_no", "_seq", *typed_cols)
+    typed = cleaned.select("source", "line_no", "_seq", RAGGED, *typed_cols)
     counted = typed.select(
         "*", *[C.count_of_number(F.col(f"_num_{c}")).alias(c) for c in spec.count_columns])
     flags = []
@@ -95,7 +96,7 @@ def clean_lines(lines: DataFrame, spec: StageSpec) -> DataFrame:
     for c in spec.count_columns:
         unreadable = unreadable | (F.col(f"_has_{c}") & F.col(c).isNull())
     return counted.select("source", "line_no", "_seq", *spec.columns,
-                          (F.col(spec.key).isNotNull() & rejected).alias("_rejected"),
+                          (F.col(RAGGED) | (F.col(spec.key).isNotNull() & rejected)).alias("_rejected"),
                           unreadable.alias(UNREADABLE_COUNT))
 
 
@@ -120,7 +121,7 @@ def first_failing_seq(exports: Sequence[Export], spec: StageSpec) -> int:
     seq, source = lines.filter("_rejected").agg(F.min("_seq"), F.min_by("source", "_seq")).first()
     if seq is None:
         return _NO_FAILURE
-    logger.warning("%s holds a keyed line with a cell that does not cast; it and later files are left out", source)
+    logger.warning("%s holds a ragged line or a cell that does not cast; it and later files are left out", source)
     return seq
 
 

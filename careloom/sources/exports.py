@@ -17,11 +17,17 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from careloom.functions.cleaning import trim_cell
 from careloom.schemas import StageSpec
 
 
+# Flag of lines whose number of cells differs from the header's.
+RAGGED = "_ragged"
+_BROKEN_LINE = "_broken_line"
+
+
 @dataclass(frozen=True)
 class Export:
     """One export file: its name (the ``source`` tag), load position and cells."""
@@ -39,30 +45,38 @@ def read_export_table(spark: SparkSession, path: str) -> DataFrame:
 def read_export_csv(spark: SparkSession, path: str, splittable: bool = False) -> DataFrame:
     """A headed CSV export read as text by header name, with a ``line_no`` order column.
 
-    Quoted cells may hold commas, doubled quotes and line breaks, so the default reads
-    each file whole (``multiLine``). ``splittable=True`` reads files without embedded
-    line breaks in parallel splits. A ragged line fails the read (``FAILFAST``).
-    An export may be a folder of part files, whose names give their order. ``line_no``
-    increases from line to line and from part to part, which is all the last-line-wins
-    rule needs.
+    An export may be a folder of part files; ascending code points of their names give their
+    order, whatever their sizes. ``line_no`` increases from line to line and from part to
+    part, which is all the last-line-wins rule needs.
+
+    Quoted cells may hold commas, doubled quotes, backslashes and line breaks, so the default
+    reads each file whole (``multiLine``) and in parallel with the others. ``splittable=True``
+    also splits files, which must then be free of embedded line breaks.
+
+    A line with too many or too few cells is flagged in ``_ragged``; loads refuse its export.
+    Parts whose header differs from the others' fail the read.
     """
     reader = (spark.read.option("header", True)
               .option("escape", '"')
-              .option("mode", "FAILFAST")
-              .option("inferSchema", False)
+              .option("multiLine", not splittable)
               .option("ignoreLeadingWhiteSpace", False)
-              .option("ignoreTrailingWhiteSpace", False)
-              .option("columnPruning", False))
-    if not splittable:
-        reader = reader.option("multiLine", True)
-    frame = reader.csv(path)
+              .option("ignoreTrailingWhiteSpace", False))
+    header = reader.csv(path)
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in [*header.columns, _BROKEN_LINE]])
+    frame = (reader.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", _BROKEN_LINE)
+             .option("enforceSchema", False).option("columnPruning", False).schema(schema).csv(path))
     # Spark reads large files first, so the order comes from each line's file name and split.
     # A split holds no more lines than bytes; lines of later splits therefore stay larger.
-    names = sorted({unquote(path).rsplit("/", 1)[-1] for path in frame.inputFiles()})
-    file = F.array_position(F.array(*map(F.lit, names)), F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))) \
-        if names else F.lit(1).cast("bigint")
     row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
-    return frame.withColumn("line_no", (file - 1) * (1 << 44) + F.col("_metadata.file_block_start") + row + 2)
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    placed = frame.select(
+        *header.columns, F.col(_BROKEN_LINE).isNotNull().alias(RAGGED), name.alias("_file"),
+        (F.col("_metadata.file_block_start") + row + 2).alias("_place"))
+    names = sorted({unquote(file).rsplit("/", 1)[-1] for file in frame.inputFiles()})
+    parts = spark.createDataFrame(list(enumerate(names)), "_part long, _file string")
+    # As many rows as the folder has files, all of which are listed here anyway.
+    return placed.join(F.broadcast(parts), "_file").withColumn(
+        "line_no", F.col("_part") * (1 << 44) + F.col("_place")).drop("_file", "_part", "_place")
 
 
 def bind_columns(frame: DataFrame, columns: Sequence[str]) -> list[Column]:
@@ -75,21 +89,22 @@ def bind_columns(frame: DataFrame, columns: Sequence[str]) -> list[Column]:
 def scan_lines(exports: Sequence[Export], spec: StageSpec, with_seq: bool = False) -> DataFrame:
     """All lines of the exports as one frame of trimmed text cells.
 
-    Columns: ``source``, ``line_no`` and the spec's columns (plus ``_seq``, the load
-    position, when `with_seq`). Keyless and repeated lines are kept; nothing but the
+    Columns: ``source``, ``line_no`` and the spec's columns (with `with_seq` also ``_seq``,
+    the load position, and ``_ragged``). Keyless and repeated lines are kept; nothing but the
     trimming is converted.
     """
     frames = []
     for export in exports:
+        ragged = F.col(RAGGED) if RAGGED in export.frame.columns else F.lit(False)
         bound = export.frame.select(
+            ragged.alias(RAGGED),
             F.lit(export.source).alias("source"),
             F.col("line_no").cast("bigint").alias("line_no"),
             *bind_columns(export.frame, spec.columns),
         )
+        place = [F.lit(export.seq).alias("_seq"), F.col(RAGGED)] if with_seq else []
         trimmed = bound.select(
-            "source", "line_no", *[trim_cell(c).alias(c) for c in spec.columns])
-        if with_seq:
-            trimmed = trimmed.withColumn("_seq", F.lit(export.seq))
+            "source", "line_no", *[trim_cell(c).alias(c) for c in spec.columns], *place)
         frames.append(trimmed)
     out = frames[0]
     for f in frames[1:]:

@@ -5,6 +5,9 @@ reads a snapshot until a commit record naming it is appended to ``<root>/_commit
 readers take the newest committed snapshot holding the table. A failed or unvalidated
 write therefore never becomes visible, and the previous snapshot stays readable.
 
+Keyed tables are divided into buckets by key. A snapshot of such a table writes only the
+buckets whose keys change; its commit record says which snapshot holds each of the others.
+
 The root should be on storage every executor can reach (the cluster's shared folder).
 Single writer per root is assumed.
 """
@@ -13,19 +16,26 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# `holders` names, for each bucket of a keyed table, the snapshot with its rows; NULL if it has none.
 _COMMIT_SCHEMA = T.StructType([
     T.StructField("snapshot_id", T.StringType(), False),
     T.StructField("table_name", T.StringType(), False),
     T.StructField("committed_at", T.TimestampType(), False),
+    T.StructField("holders", T.ArrayType(T.StringType()), True),
 ])
 
+BUCKET = "_bucket"
+# A bucket is written by several tasks, and a new table gets buckets of about this many rows.
+SLICES = 8
+ROWS_PER_BUCKET = 1_000_000
+
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """The Parquet table at `path`; an empty one if nothing has been written there yet."""
@@ -37,17 +47,26 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) ->
         return spark.createDataFrame([], schema)
 
 
+def key_bucket(key: str, buckets: int) -> Column:
+    """The bucket of a key: a hash, so that it never depends on the other keys."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
 class SnapshotStore:
     """Versioned Parquet tables under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, rows_per_bucket: int = ROWS_PER_BUCKET):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.rows_per_bucket = rows_per_bucket
+        self._written: list[str] = []
+        self._held: set[str] = set()
 
     # -- writing ------------------------------------------------------------------------
     def new_snapshot_id(self) -> str:
         now = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-        return f"{now}-{uuid.uuid4().hex[:8]}"
+        self._written.append(f"{now}-{uuid.uuid4().hex[:8]}")
+        return self._written[-1]
 
     def table_path(self, snapshot_id: str, table: str) -> str:
         return f"{self.root}/snapshots/{snapshot_id}/{table}"
@@ -58,10 +77,46 @@ class SnapshotStore:
         frame.write.mode("errorifexists").parquet(path)
         return path
 
-    def commit(self, snapshot_id: str, tables: list[str]) -> None:
+    def write_changes(self, snapshot_id: str, table: str, key: str, changes: DataFrame,
+                      first: Sequence[str] = (), gone: str | None = None) -> list[str | None]:
+        """Write the buckets of `table` that `changes` touches; returns the holders to commit.
+
+        `changes` holds at most one row per `key`, which replaces the table's row; the columns
+        `first` keep their earlier value. Rows where the column `gone` is true remove theirs.
+        Where every bucket is touched anyway, their number is chosen anew by the table's size.
+        """
+        if gone is None:
+            changes, gone = changes.withColumn("_gone", F.lit(False)), "_gone"
+        columns = [c for c in changes.columns if c != gone]
+        record = self._record(table)
+        holders = list(record.holders or []) if record else []
+        touched = [b for b, in changes.select(key_bucket(key, len(holders))).distinct().collect()] if holders else []
+        if holders and len(touched) < len(holders):
+            prior = self._read_buckets(holders, touched, table, changes.select(columns).schema)
+        else:
+            prior = self._at(record, table, changes.select(columns).schema) if record else changes.select(columns).limit(0)
+            size = prior.count() + changes.count()
+            holders = [None] * (1 << max(0, -(-size // self.rows_per_bucket) - 1).bit_length())
+            touched = range(len(holders))
+        versions = prior.select(columns).withColumns({gone: F.lit(False), "_new": F.lit(0)}).unionByName(changes.withColumn("_new", F.lit(1)))
+        # One shuffle serves both the merge and the layout: a bucket's slices are dealt to tasks.
+        dealt = versions.withColumns({BUCKET: key_bucket(key, len(holders)), "_slice": F.pmod(F.hash(key), F.lit(SLICES))}) \
+            .repartition(BUCKET, "_slice")
+        others = [c for c in columns if c not in (key, *first)]
+        merged = dealt.groupBy(BUCKET, "_slice", key).agg(
+            F.max_by(F.struct(gone, *others), "_new").alias("_row"), *[F.min_by(c, "_new").alias(c) for c in first])
+        kept = merged.where(~F.col(f"_row.{gone}")).select(
+            BUCKET, *[F.col(f"_row.{c}").alias(c) if c in others else F.col(c) for c in columns])
+        path = self.table_path(snapshot_id, table)
+        kept.write.mode("errorifexists").partitionBy(BUCKET).parquet(path)
+        filled = {int(name.split("=")[1]) for name in self._children(path) if name.startswith(f"{BUCKET}=")}
+        return [(snapshot_id if b in filled else None) if b in set(touched) else holder for b, holder in enumerate(holders)]
+
+    def commit(self, snapshot_id: str, tables: Iterable[str],
+               holders: Mapping[str, list[str | None]] | None = None) -> None:
         """Make the snapshot's tables visible, all at once, with one small append."""
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        rows = [(snapshot_id, t, now) for t in tables]
+        rows = [(snapshot_id, t, now, (holders or {}).get(t)) for t in tables]
         (self.spark.createDataFrame(rows, _COMMIT_SCHEMA).coalesce(1)
          .write.mode("append").parquet(f"{self.root}/_commits"))
 
@@ -74,23 +129,82 @@ class SnapshotStore:
         return snapshot_id
 
     # -- reading ------------------------------------------------------------------------
+    def _commits(self) -> DataFrame:
+        return read_or_empty(self.spark, f"{self.root}/_commits", _COMMIT_SCHEMA)
+
+    def _record(self, table: str, snapshot_id: str | None = None) -> Row | None:
+        commits = self._commits().filter(F.col("table_name") == table)
+        if snapshot_id:
+            commits = commits.filter(F.col("snapshot_id") == snapshot_id)
+        return commits.orderBy(F.col("committed_at").desc(), F.col("snapshot_id").desc()).first()
+
     def latest_snapshot(self, table: str) -> str | None:
-        commits = read_or_empty(self.spark, f"{self.root}/_commits", _COMMIT_SCHEMA)
-        row = (commits.filter(F.col("table_name") == table)
-               .orderBy(F.col("committed_at").desc(), F.col("snapshot_id").desc())
-               .select("snapshot_id").first())
-        return row[0] if row else None
+        record = self._record(table)
+        return record.snapshot_id if record else None
 
     def exists(self, table: str) -> bool:
         return self.latest_snapshot(table) is not None
 
-    def read(self, table: str, snapshot_id: str | None = None) -> DataFrame:
-        snapshot_id = snapshot_id or self.latest_snapshot(table)
-        if snapshot_id is None:
+    def _read_buckets(self, holders: Sequence[str | None], wanted: Iterable[int], table: str,
+                      schema: T.StructType | None = None) -> DataFrame:
+        paths = [f"{self.table_path(holders[b], table)}/{BUCKET}={b}" for b in wanted if holders[b]]
+        if not paths and schema:
+            return self.spark.createDataFrame([], schema)
+        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*paths)
+
+    def _at(self, record: Row, table: str, schema: T.StructType | None = None) -> DataFrame:
+        if record.holders:
+            return self._read_buckets(record.holders, range(len(record.holders)), table, schema)
+        return self.spark.read.parquet(self.table_path(record.snapshot_id, table))
+
+    def read(self, table: str, snapshot_id: str | None = None, schema: T.StructType | None = None) -> DataFrame:
+        """The table as of its newest commit, or of `snapshot_id`, committed or not.
+
+        Its snapshots are kept until :meth:`release`. `schema` is needed only where a keyed
+        table may have lost all of its rows.
+        """
+        record = self._record(table, snapshot_id)
+        if record is None and snapshot_id is None:
             raise LookupError(f"no committed snapshot of {table} under {self.root}")
-        return self.spark.read.parquet(self.table_path(snapshot_id, table))
+        if record is None:
+            return self.spark.read.parquet(self.table_path(snapshot_id, table))
+        self._held |= {record.snapshot_id, *filter(None, record.holders or [])}
+        return self._at(record, table, schema)
+
+    def release(self) -> None:
+        """Say that tables read so far, and all that derives from them, are no longer used."""
+        self._held.clear()
 
     def ensure_table(self, table: str, schema: T.StructType) -> None:
         """Create the table as an empty committed snapshot if it has none yet."""
         if not self.exists(table):
             self.publish({table: self.spark.createDataFrame([], schema)})
+
+    # -- cleaning up --------------------------------------------------------------------
+    def _children(self, path: str) -> list[str]:
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        files = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return [s.getPath().getName() for s in files.listStatus(folder)] if files.exists(folder) else []
+
+    def unneeded_snapshots(self, keep: Collection[str] = ()) -> list[str]:
+        """Snapshots on storage that neither a newest commit nor a table still read relies on.
+
+        These are replaced ones and those of writes that failed. `keep` adds snapshots that
+        other sessions still read; a snapshot being written elsewhere belongs there too.
+        """
+        newest = self._commits().groupBy("table_name").agg(
+            F.max_by(F.struct("snapshot_id", "holders"), F.struct("committed_at", "snapshot_id")).alias("c")).select("c.*").collect()
+        needed = {s for row in newest for s in [row.snapshot_id, *(row.holders or [])]} | self._held | set(keep)
+        return sorted(set(self._children(f"{self.root}/snapshots")) - needed)
+
+    def remove_unneeded(self, keep: Collection[str] = ()) -> list[str]:
+        """Remove those of the unneeded snapshots that this object wrote; returns their ids.
+
+        Snapshots of earlier runs are left to whoever owns the folder:
+        :meth:`unneeded_snapshots` lists them.
+        """
+        mine = [s for s in self.unneeded_snapshots(keep) if s in self._written]
+        for snapshot_id in mine:
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/snapshots/{snapshot_id}")
+            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+        return mine

@@ -13,7 +13,7 @@ import pytest
 
 from careloom.plans import model as MD
 from careloom.plans import stage as S
-from careloom.plans.ingest import ingest
+from careloom.plans.ingest import ingest, load_history
 from careloom.schemas import CAREGIVERS, CARELOGS
 from careloom.sources.exports import Export, read_export_csv, scan_lines
 from careloom.sources.store import SnapshotStore
@@ -212,3 +212,43 @@ def test_csv_exports_stage_like_parquet_exports(spark, sf0001, tmp_path):
                       (csv.stage_caregivers, parquet.stage_caregivers)):
         assert got.count() == want.count() > 0
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_csv_folder_with_odd_cells_and_part_sizes(spark, tmp_path):
+    header = "carelog_id,documentation,general_comment_char_count,caregiver_id\n"
+    (tmp_path / "part-0001 a+b.csv").write_text(header + f'{K1},"first, ""quoted"" \\ back\nslash",1,cg1\n', encoding="utf-8")
+    (tmp_path / "part-0002.csv").write_text(
+        header + "".join(f'filler{i},"日本 {i}",2,cg1\n' for i in range(4000)) + f'{K1},"last \\"" ü",,\n', encoding="utf-8")
+    (tmp_path / "part-0003.csv").write_text(header + f'{K2},,3,cg2\n"",no key,4,cg2\n', encoding="utf-8")
+    store = SnapshotStore(spark, str(tmp_path / "stage"))
+    report = ingest([Export("visits", 0, read_export_csv(spark, f"{tmp_path}/part-*.csv"))], CARELOGS, store)
+    assert (report.lines_ok, report.lines_skipped) == ({"visits": 4003}, {"visits": 1})
+    staged = {r.carelog_id: r for r in store.read(CARELOGS.name).collect()}
+    assert staged[K1].documentation == 'last \\" ü' and staged[K1].caregiver_id is None
+    assert staged["filler7"].documentation == "日本 7" and staged[K2].documentation is None
+
+
+@pytest.mark.parametrize("splittable", [True, False])
+@pytest.mark.parametrize("line", [f"{K1},cg1", f"{K1},cg1,note,5", "lonely"])
+def test_a_ragged_csv_export_is_refused(spark, tmp_path, line, splittable):
+    store = SnapshotStore(spark, str(tmp_path / "stage"))
+    (tmp_path / "good.csv").write_text(f"carelog_id,caregiver_id,documentation\n{K2},cg2,fine\n")
+    (tmp_path / "bad.csv").write_text(f"carelog_id,caregiver_id,documentation\n{K1},cg1,fine\n{line}\n{K3},cg1,fine\n")
+    good, bad = (Export(n, i, read_export_csv(spark, f"{tmp_path}/{n}.csv", splittable)) for i, n in enumerate(["good", "bad"]))
+    report = ingest([good, bad], CARELOGS, store, raise_on_failure=False)
+    assert report.failed_source == "bad" and report.lines_ok == {"good": 1}
+    assert [r.carelog_id for r in store.read(CARELOGS.name).collect()] == [K2]
+    with pytest.raises(S.LoadError, match="bad: 1 line"):
+        ingest([bad], CARELOGS, store)
+
+
+def test_each_load_counts_once(spark, tmp_path):
+    store = SnapshotStore(spark, str(tmp_path / "stage"))
+    first = exports(spark, [("carelog_file", first_file(spark))])
+    bad = visit_export(spark, [(2, K3, "cg9", "no time", None, None, None, None, "3", None, None)])
+    reports = [ingest(first, CARELOGS, store, load_id="monday") for _ in range(2)]
+    assert reports[0] == reports[1]
+    ingest(exports(spark, [("carelog_reload", bad)]), CARELOGS, store, load_id="tuesday", raise_on_failure=False)
+    ingest(exports(spark, [("carelog_reload", second_file(spark))]), CARELOGS, store, load_id="tuesday")
+    history = [(r.load_id, r.source, r.lines_ok, r.lines_skipped, r.loaded) for r in load_history(store, CARELOGS).collect()]
+    assert sorted(history) == [("monday", "carelog_file", 3, 1, True), ("tuesday", "carelog_reload", 2, 0, True)]
