@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from careloom.plans import insights as I
+from careloom.plans import mart_refresh as MR
 from careloom.plans import marts as M
 from careloom.plans import model as MD
 from careloom.plans import quality as Q
@@ -238,6 +239,20 @@ def mart_views(spark: SparkSession, folder: str) -> DataFrame:
     return V.view_counts(spark)
 
 
+def refresh_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the marts as of the first visit export, then bring them up to the second one.
+
+    Returns the rows that the second export added, changed and removed in each mart.
+    """
+    data = _data(spark, folder)
+    warehouse = RF.Warehouse(spark, RF.new_warehouse(spark))
+    RF.load_stage(data, warehouse, "caregivers")
+    for count in (1, 2):
+        RF.load_stage(CareData(data.caregiver_exports, data.carelog_exports[count - 1:count]), warehouse, "carelogs")
+        changes = MR.refresh_marts(warehouse)
+    return changes
+
+
 # -- follow-ups ---------------------------------------------------------------------------
 
 def split_visit_chains(spark: SparkSession, folder: str) -> DataFrame:

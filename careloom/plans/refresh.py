@@ -33,6 +33,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.stage = SnapshotStore(spark, f"{self.root}/stage")
         self.model = SnapshotStore(spark, f"{self.root}/model")
+        self.marts = SnapshotStore(spark, f"{self.root}/marts")
         self.reports = f"{self.root}/reports"
 
 

@@ -47,9 +47,9 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) ->
         return spark.createDataFrame([], schema)
 
 
-def key_bucket(key: str, buckets: int) -> Column:
+def key_bucket(keys: Sequence[str], buckets: int) -> Column:
     """The bucket of a key: a hash, so that it never depends on the other keys."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
 
 
 class SnapshotStore:
@@ -77,11 +77,11 @@ class SnapshotStore:
         frame.write.mode("errorifexists").parquet(path)
         return path
 
-    def write_changes(self, snapshot_id: str, table: str, key: str, changes: DataFrame,
+    def write_changes(self, snapshot_id: str, table: str, keys: Sequence[str], changes: DataFrame,
                       first: Sequence[str] = (), gone: str | None = None) -> list[str | None]:
         """Write the buckets of `table` that `changes` touches; returns the holders to commit.
 
-        `changes` holds at most one row per `key`, which replaces the table's row; the columns
+        `changes` holds at most one row per key, which replaces the table's row; the columns
         `first` keep their earlier value. Rows where the column `gone` is true remove theirs.
         Where every bucket is touched anyway, their number is chosen anew by the table's size.
         """
@@ -90,27 +90,32 @@ class SnapshotStore:
         columns = [c for c in changes.columns if c != gone]
         record = self._record(table)
         holders = list(record.holders or []) if record else []
-        touched = [b for b, in changes.select(key_bucket(key, len(holders))).distinct().collect()] if holders else []
+        touched = [b for b, in changes.select(key_bucket(keys, len(holders))).distinct().collect()] if holders else []
         if holders and len(touched) < len(holders):
-            prior = self._read_buckets(holders, touched, table, changes.select(columns).schema)
+            prior = self._read_buckets(holders, touched, table)
         else:
-            prior = self._at(record, table, changes.select(columns).schema) if record else changes.select(columns).limit(0)
+            prior = self._at(record, table) if record else changes.select(columns).limit(0)
             size = prior.count() + changes.count()
             holders = [None] * (1 << max(0, -(-size // self.rows_per_bucket) - 1).bit_length())
             touched = range(len(holders))
         versions = prior.select(columns).withColumns({gone: F.lit(False), "_new": F.lit(0)}).unionByName(changes.withColumn("_new", F.lit(1)))
         # One shuffle serves both the merge and the layout: a bucket's slices are dealt to tasks.
-        dealt = versions.withColumns({BUCKET: key_bucket(key, len(holders)), "_slice": F.pmod(F.hash(key), F.lit(SLICES))}) \
+        dealt = versions.withColumns({BUCKET: key_bucket(keys, len(holders)), "_slice": F.pmod(F.hash(*keys), F.lit(SLICES))}) \
             .repartition(BUCKET, "_slice")
-        others = [c for c in columns if c not in (key, *first)]
-        merged = dealt.groupBy(BUCKET, "_slice", key).agg(
+        others = [c for c in columns if c not in (*keys, *first)]
+        merged = dealt.groupBy(BUCKET, "_slice", *keys).agg(
             F.max_by(F.struct(gone, *others), "_new").alias("_row"), *[F.min_by(c, "_new").alias(c) for c in first])
         kept = merged.where(~F.col(f"_row.{gone}")).select(
             BUCKET, *[F.col(f"_row.{c}").alias(c) if c in others else F.col(c) for c in columns])
         path = self.table_path(snapshot_id, table)
         kept.write.mode("errorifexists").partitionBy(BUCKET).parquet(path)
         filled = {int(name.split("=")[1]) for name in self._children(path) if name.startswith(f"{BUCKET}=")}
-        return [(snapshot_id if b in filled else None) if b in set(touched) else holder for b, holder in enumerate(holders)]
+        holders = [(snapshot_id if b in filled else None) if b in set(touched) else holder for b, holder in enumerate(holders)]
+        if not any(holders):
+            # An empty file keeps the columns of a table without rows.
+            kept.drop(BUCKET).limit(0).write.parquet(f"{path}/{BUCKET}=0")
+            holders[0] = snapshot_id
+        return holders
 
     def commit(self, snapshot_id: str, tables: Iterable[str],
                holders: Mapping[str, list[str | None]] | None = None) -> None:
@@ -145,23 +150,29 @@ class SnapshotStore:
     def exists(self, table: str) -> bool:
         return self.latest_snapshot(table) is not None
 
-    def _read_buckets(self, holders: Sequence[str | None], wanted: Iterable[int], table: str,
-                      schema: T.StructType | None = None) -> DataFrame:
+    def _read_buckets(self, holders: Sequence[str | None], wanted: Iterable[int], table: str) -> DataFrame:
         paths = [f"{self.table_path(holders[b], table)}/{BUCKET}={b}" for b in wanted if holders[b]]
-        if not paths and schema:
-            return self.spark.createDataFrame([], schema)
-        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*paths)
+        if paths:
+            return self.spark.read.parquet(*paths)
+        return self._read_buckets(holders, range(len(holders)), table).limit(0)
 
-    def _at(self, record: Row, table: str, schema: T.StructType | None = None) -> DataFrame:
+    def _at(self, record: Row, table: str) -> DataFrame:
         if record.holders:
-            return self._read_buckets(record.holders, range(len(record.holders)), table, schema)
+            return self._read_buckets(record.holders, range(len(record.holders)), table)
         return self.spark.read.parquet(self.table_path(record.snapshot_id, table))
 
-    def read(self, table: str, snapshot_id: str | None = None, schema: T.StructType | None = None) -> DataFrame:
+    def differing(self, table: str, earlier: str, later: str) -> tuple[DataFrame, DataFrame]:
+        """The rows of a keyed table in two snapshots, without the buckets that both share."""
+        one, two = self._record(table, earlier), self._record(table, later)
+        if not one.holders or not two.holders or len(one.holders) != len(two.holders):
+            return self._at(one, table), self._at(two, table)
+        changed = [b for b, (a, c) in enumerate(zip(one.holders, two.holders)) if a != c]
+        return self._read_buckets(one.holders, changed, table), self._read_buckets(two.holders, changed, table)
+
+    def read(self, table: str, snapshot_id: str | None = None) -> DataFrame:
         """The table as of its newest commit, or of `snapshot_id`, committed or not.
 
-        Its snapshots are kept until :meth:`release`. `schema` is needed only where a keyed
-        table may have lost all of its rows.
+        Its snapshots are kept until :meth:`release`.
         """
         record = self._record(table, snapshot_id)
         if record is None and snapshot_id is None:
@@ -169,7 +180,11 @@ class SnapshotStore:
         if record is None:
             return self.spark.read.parquet(self.table_path(snapshot_id, table))
         self._held |= {record.snapshot_id, *filter(None, record.holders or [])}
-        return self._at(record, table, schema)
+        return self._at(record, table)
+
+    def read_pending(self, table: str, holders: Sequence[str | None] | None) -> DataFrame:
+        """A keyed table with changes that are written but not committed; as it is without any."""
+        return self._read_buckets(holders, range(len(holders)), table) if holders else self.read(table)
 
     def release(self) -> None:
         """Say that tables read so far, and all that derives from them, are no longer used."""

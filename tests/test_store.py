@@ -13,7 +13,7 @@ def rows(spark, ids, value, gone=False):
 
 def write(store, frame):
     snapshot = store.new_snapshot_id()
-    holders = store.write_changes(snapshot, "t", "id", frame, first=["since"], gone="gone")
+    holders = store.write_changes(snapshot, "t", ["id"], frame, first=["since"], gone="gone")
     store.commit(snapshot, ["t"], {"t": holders})
     return snapshot, holders
 
@@ -38,8 +38,7 @@ def test_a_keyed_table_may_lose_all_rows(spark, tmp_path):
     store = SnapshotStore(spark, str(tmp_path / "s"))
     write(store, rows(spark, ["a", "b"], 1))
     write(store, rows(spark, ["a", "b"], 2, gone=True))
-    schema = rows(spark, [], 1).drop("gone").schema
-    assert store.read("t", schema=schema).count() == 0
+    assert store.read("t").count() == 0 and store.read("t").columns == ["id", "value", "since"]
     write(store, rows(spark, ["c"], 3))
     assert [r.id for r in store.read("t").collect()] == ["c"]
 
