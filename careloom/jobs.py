@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from careloom.plans import insights as I
 from careloom.plans import mart_refresh as MR
@@ -239,6 +240,26 @@ def mart_views(spark: SparkSession, folder: str) -> DataFrame:
     return V.view_counts(spark)
 
 
+def visit_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits held back from the model on two nights, as their caregivers were unknown.
+
+    The first night has the first export of each kind, the second adds the later ones.
+    """
+    data = _data(spark, folder)
+    warehouse = RF.Warehouse(spark, RF.new_warehouse(spark))
+    held = []
+    for night in (0, 1):
+        tonight = CareData(data.caregiver_exports[night:night + 1], data.carelog_exports[night:night + 1])
+        RF.load_stage(tonight, warehouse, "caregivers")
+        RF.load_stage(tonight, warehouse, "carelogs")
+        RF.publish_model(warehouse, hold_unknown=True)
+        held.append(warehouse.model.read(MD.HELD_VISITS).select("carelog_id", F.lit(night).alias("night")))
+    nights = held[0].unionByName(held[1]).groupBy("carelog_id").agg(
+        *[F.max(F.col("night") == night).alias(name) for night, name in enumerate(["held_first", "held_last"])])
+    staged = warehouse.stage.read(CARELOGS.name).select("carelog_id", "caregiver_id")
+    return nights.join(staged, "carelog_id").select("carelog_id", "caregiver_id", "held_first", "held_last")
+
+
 def refresh_marts(spark: SparkSession, folder: str) -> DataFrame:
     """Store the marts as of the first visit export, then bring them up to the second one.
 

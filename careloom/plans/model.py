@@ -232,6 +232,10 @@ MODEL_KEYS = {
     "model_carevisit": "carelog_id",
 }
 
+# Visits kept out of the model, and why.
+HELD_VISITS = "held_visits"
+UNKNOWN_CAREGIVER = "its caregiver has not been delivered"
+
 UNIQUE_LABELS = {
     "dim_employment_status": "employment_status",
     "dim_applicant_status": "applicant_status",
@@ -267,9 +271,13 @@ def check_model(tables: dict[str, DataFrame], stage_caregivers: DataFrame) -> li
 
 
 def build_model(stage_caregivers: DataFrame, stage_carelogs: DataFrame,
-                store: SnapshotStore) -> DataFrame:
+                store: SnapshotStore, hold_unknown: bool = False) -> DataFrame:
     """Rebuild all nine model tables, check them, and publish them together.
 
+    With `hold_unknown`, visits that name an unknown caregiver do not fail the build. They are
+    left out of the model and stand in the table ``held_visits`` of the same snapshot, with
+    the reason, until a build finds their caregiver.
+
     The tables are written to a new, uncommitted snapshot; the checks then read the
     written tables (key columns only); only if every check passes is the snapshot
     committed. On failure :class:`ModelCheckError` is raised and the earlier model stays
@@ -278,13 +286,21 @@ def build_model(stage_caregivers: DataFrame, stage_carelogs: DataFrame,
     spark = store.spark
     model = model_tables(stage_caregivers, stage_carelogs, fail_empty=False)
     snapshot_id = store.new_snapshot_id()
+    tables = list(MODEL_TABLES)
+    if hold_unknown:
+        visits = model["model_carevisit"]
+        unknown = unknown_caregiver_ids(visits, stage_caregivers)
+        held = visits.join(unknown, "caregiver_id", "left_semi").select("carelog_id", "caregiver_id", F.lit(UNKNOWN_CAREGIVER).alias("reason"))
+        store.write(snapshot_id, HELD_VISITS, held)
+        model.tables["model_carevisit"] = visits.join(unknown, "caregiver_id", "left_anti").select(visits.columns)
+        tables.append(HELD_VISITS)
     for name in MODEL_TABLES:
         store.write(snapshot_id, name, model[name])
     written = {name: store.read(name, snapshot_id) for name in MODEL_TABLES}
     problems = check_model(written, stage_caregivers)
     if problems:
         raise ModelCheckError("; ".join(problems))
-    store.commit(snapshot_id, list(MODEL_TABLES))
+    store.commit(snapshot_id, tables)
     counts = None
     for name in MODEL_TABLES:
         one = written[name].select(F.lit(name).alias("table_name"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import math
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +12,12 @@ from pyspark.sql import functions as F
 
 from careloom.plans import model as MD
 from careloom.plans import reports as R
+from careloom.plans import views as V
 from careloom.plans.caredata import CareData
 from careloom.plans.ingest import IngestReport, ingest
 from careloom.schemas import CAREGIVERS, CARELOGS, MODEL_TABLES
 from careloom.session import checkpoint_dir
+from careloom.sources.scratch import materialize
 from careloom.sources.store import SnapshotStore
 
 logger = logging.getLogger(__name__)
@@ -48,11 +51,18 @@ def load_stage(data: CareData, warehouse: Warehouse, kind: str,
     return report
 
 
-def publish_model(warehouse: Warehouse) -> DataFrame:
-    """Rebuild and publish the model from the published stage; ``table_name, row_count``."""
+def publish_model(warehouse: Warehouse, hold_unknown: bool = False) -> DataFrame:
+    """Rebuild and publish the model from the published stage; ``table_name, row_count``.
+
+    If the session has named the marts as views, they show the new model from then on.
+    `hold_unknown` as in :func:`careloom.plans.model.build_model`.
+    """
     stage_cg = warehouse.stage.read(CAREGIVERS.name)
     stage_cl = warehouse.stage.read(CARELOGS.name)
-    return MD.build_model(stage_cg, stage_cl, warehouse.model)
+    counts = MD.build_model(stage_cg, stage_cl, warehouse.model, hold_unknown)
+    if V.views_registered(warehouse.spark):
+        V.register_views(MD.read_model(warehouse.model))
+    return counts
 
 
 def run_reports(warehouse: Warehouse) -> DataFrame:
@@ -95,26 +105,40 @@ def nightly_refresh(data: CareData, warehouse: Warehouse,
     return warehouse.spark.createDataFrame(rows, "name string, row_count bigint")
 
 
+def _cells(visits: DataFrame, bits: int) -> DataFrame:
+    """`visits` with `_cell`, its place on a Z-curve through caregivers and start times.
+
+    Caregivers fall into up to ``2 ** bits`` ranges of ids, each with about as many of them,
+    and start times into as many equal spans. The curve takes a bit from either in turn.
+    """
+    spans = 1 << bits
+    ranges = materialize(visits.select("caregiver_id").distinct().repartitionByRange(spans, "caregiver_id").withColumn(
+        "_range", F.spark_partition_id()), "caregiver-ranges")
+    first, last = visits.agg(F.min(F.unix_micros("start_at")), F.max(F.unix_micros("start_at"))).first()
+    width = max(1, -(-((last or 0) - (first or 0) + 1) // spans))
+    span = F.coalesce(F.floor((F.unix_micros("start_at") - (first or 0)) / width), F.lit(spans - 1)).cast("int")
+    placed = visits.join(ranges, "caregiver_id", "left").withColumn("_span", span)
+    cell = F.lit(0)
+    for bit in range(bits):
+        for place, column in ((2 * bit, "_range"), (2 * bit + 1, "_span")):
+            cell = cell.bitwiseOR(F.shiftleft(F.shiftright(F.coalesce(column, F.lit(0)), bit).bitwiseAND(F.lit(1)), place))
+    return placed.withColumn("_cell", cell).drop("_range", "_span")
+
+
 def clustered_carevisit_write(visits: DataFrame, path: str, files: int | None = None) -> DataFrame:
     """Write the visit fact laid out for its two read paths; return it read back.
 
-    Files go to one folder per month of ``start_at``; inside a month, rows are
-    range-partitioned on ``(caregiver_id, start_at)`` and sorted that way within each
-    file. A read of one caregiver's visits in a time range opens few files per month,
-    found by Parquet statistics on ``caregiver_id`` and ``start_at``; a read by an
-    ``in_at``/``out_at`` range skips the other months' files by their statistics, since
-    a visit's clock-in lies near its scheduled start. The month folder column is not
-    part of the returned table.
+    Files follow a Z-curve through caregivers and start times, and rows are ordered by
+    ``caregiver_id``, then ``start_at`` within each. A file thus holds few caregivers and a short
+    time: Parquet statistics let a read of one caregiver's visits skip most files, and also a
+    read by an ``in_at``/``out_at`` range, since a visit's clock-in lies near its scheduled start.
     """
-    n = files or max(1, int(visits.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    columns = visits.columns
-    month = F.date_format(F.col("start_at"), "yyyy-MM").alias("start_month")
-    (visits.select(*columns, month)
-     .repartitionByRange(n, "start_month", "caregiver_id", "start_at")
-     .sortWithinPartitions("start_month", "caregiver_id", "start_at", "in_at")
-     .write.mode("errorifexists").option("maxRecordsPerFile", 10_000_000)
-     .partitionBy("start_month").parquet(path))
-    return visits.sparkSession.read.schema(visits.schema).parquet(path).select(*columns)
+    n = files or max(16, int(visits.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    bits = max(1, math.ceil(math.log2(n) / 2) + 1)
+    (_cells(visits, bits).repartitionByRange(n, "_cell", "caregiver_id", "start_at")
+     .sortWithinPartitions("caregiver_id", "start_at", "in_at").drop("_cell").select(visits.columns)
+     .write.mode("errorifexists").option("maxRecordsPerFile", 10_000_000).parquet(path))
+    return visits.sparkSession.read.schema(visits.schema).parquet(path)
 
 
 __all__ = ["Warehouse", "new_warehouse", "load_stage", "publish_model", "run_reports",

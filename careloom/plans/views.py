@@ -2,7 +2,8 @@
 
 After :func:`register_views`, ``spark.sql("SELECT ... FROM mart_overtime_by_week")`` and
 the like work in the session. The views are lazy: each query plans from the model it
-was registered over, so Catalyst pushes filters and prunes columns through them.
+was registered over, so Catalyst pushes filters and prunes columns through them. Publishing a
+new model in the session moves the views on to it.
 """
 
 from __future__ import annotations
@@ -51,6 +52,11 @@ def register_views(model: Model, rules: Rules = DEFAULT_RULES) -> list[str]:
     return names
 
 
+def views_registered(spark: SparkSession) -> bool:
+    """Whether :func:`register_views` has named the marts in this session."""
+    return any(t.isTemporary and t.name == MART_VIEWS[0] for t in spark.catalog.listTables())
+
+
 def view_counts(spark: SparkSession) -> DataFrame:
     """How many rows a query by name finds in each of the seven reporting views."""
     counts = [spark.table(name).agg(F.count("*").alias("row_count")).select(F.lit(name).alias("view_name"), "row_count")
