@@ -23,6 +23,7 @@ from careloom.llm.scratch import materialize
 DEPTH = 3
 # Tokens with a digit are variable wherever they stand.
 FIELD = "<*>"
+SPACES = " \t\x0b\f\r"
 # Near copies with a tenth of their words changed agree in a band but for 1 in 7,000; texts
 # that share a third of their words seldom do.
 BANDS, ROWS = 10, 5
@@ -31,7 +32,9 @@ PAIRS = 64
 
 
 def _tokens(line: Column) -> Column:
-    return F.split(F.trim(F.regexp_replace(line, r"[\x20\t\x0B\f\r]+", " ")), " ")
+    # Most lines hold single spaces alone, which need no regular expression to be split.
+    trimmed = F.btrim(line, F.lit(SPACES))
+    return F.when(trimmed.rlike(r"[\t\x0B\f\r]|  "), F.split(trimmed, r"[\x20\t\x0B\f\r]+")).otherwise(F.split(trimmed, " "))
 
 
 def _masked(tokens: Column) -> Column:
@@ -43,7 +46,7 @@ def _lines(docs: DataFrame, text_column: str) -> DataFrame:
     text = F.col(text_column)
     split = docs.where(text.isNotNull()).select(F.xxhash64(text).alias("doc"), F.length(text).alias("size"), F.split(text, "\n").alias("lines"))
     numbered = F.transform("lines", lambda line, at: F.struct(at.alias("at"), line.alias("line")))
-    worded = F.filter(numbered, lambda one: one["line"].rlike(r"[^\x20\t\x0B\f\r]"))
+    worded = F.filter(numbered, lambda one: F.btrim(one["line"], F.lit(SPACES)) != "")
     return split.select("doc", "size", F.explode(worded).alias("one")).select("doc", "size", "one.*")
 
 

@@ -84,7 +84,7 @@ def _pieces(batches: Iterator[pa.RecordBatch], capacity: int, folder: str) -> It
     for batch in batches:
         rows, piece, start, length, crc = [], [], [], [], []
         for row, text in enumerate(batch.column(1)):
-            ids = np.append(encode(text.as_py() or "", folder), np.uint32(END_ID)).astype("<u4")
+            ids = np.append(encode(text.as_py() or "", folder, special=True), np.uint32(END_ID)).astype("<u4")
             cuts = [0, *range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)]
             for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
                 rows.append(row)

@@ -9,12 +9,12 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from careloom.llm.packing import pack, plan_slots
+from careloom.llm.subwords import encode, tokenizer_folder
 from tests.llm.corpus import ODD, documents, text
 
 
 def whole_ids(value):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return [*tokenizer.encode(value or "", add_special_tokens=False).ids, 0]
 
 
@@ -71,3 +71,11 @@ def test_plan_matches_best_fit_piece_by_piece():
             pieces = min((r.rank for r in runs if r.length == run.length and r.rank > run.rank), default=counts[run.length]) - run.rank
             used |= {run.sequence + k // run.per_sequence for k in range(pieces)}
         assert len(used) == len(free)
+
+
+def test_names_of_special_tokens_become_their_ids():
+    folder = tokenizer_folder()
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    for value in ("a <|endoftext|> b", "<|endoftext|>", "x  <|endoftext|>\n\n<|endoftext|>y", "<|endoftext|" + " " * 3000 + "<|endoftext|>"):
+        assert encode(value, folder, special=True).tolist() == tokenizer.encode(value, add_special_tokens=False).ids
+        assert len(encode(value, folder)) > len(encode(value, folder, special=True))
