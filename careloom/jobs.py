@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from careloom.plans import forecast as FC
 from careloom.plans import insights as I
 from careloom.plans import mart_refresh as MR
 from careloom.plans import marts as M
@@ -299,6 +300,11 @@ def caregiver_retention(spark: SparkSession, folder: str) -> DataFrame:
     return I.caregiver_retention(_data(spark, folder).visits)
 
 
+def missed_visit_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each upcoming visit is to be missed, so that cover can be arranged."""
+    return FC.missed_visit_risk(_data(spark, folder).visits)
+
+
 # -- reports ------------------------------------------------------------------------------
 
 def top_performers(spark: SparkSession, folder: str) -> DataFrame:
