@@ -75,14 +75,14 @@ def find_boilerplate(docs: DataFrame, text_column: str = "text", least_documents
     A template counts from `least_documents` unrelated texts on. `alike` is the share of its
     tokens that a line must have in common with its leaf's template.
     """
-    tokens = _tokens(F.col("line"))
-    leaf = F.xxhash64(F.size(tokens), _masked(F.slice(tokens, 1, DEPTH)))
-    placed = _lines(docs, text_column).withColumn("leaf", leaf)
+    # Tokens are a column of their own, so that each line is split once and not for each use.
+    leaf = F.xxhash64(F.size("tokens"), _masked(F.slice("tokens", 1, DEPTH)))
+    placed = _lines(docs, text_column).withColumn("tokens", _tokens(F.col("line"))).withColumn("leaf", leaf)
     leaves = materialize(placed.groupBy("leaf", "doc").count().groupBy("leaf").count().where(
         F.col("count") >= least_documents).select("leaf"), "leaves")
 
     around = placed.join(leaves, "leaf", "left_semi").select(
-        "doc", "size", "at", "leaf", _masked(tokens).alias("tokens"))
+        "doc", "size", "at", "leaf", _masked(F.col("tokens")).alias("tokens"))
     lines = materialize(around.dropDuplicates(["doc", "size", "at"]), "shared-lines")
     usual = lines.select("leaf", F.posexplode("tokens").alias("place", "token")).groupBy("leaf", "place", "token").count()
     sizes = lines.groupBy("leaf").count().withColumnRenamed("count", "lines")
