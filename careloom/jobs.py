@@ -14,11 +14,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from careloom.plans import cover as CV
+from careloom.plans import extract as X
 from careloom.plans import forecast as FC
 from careloom.plans import insights as I
 from careloom.plans import mart_refresh as MR
 from careloom.plans import marts as M
 from careloom.plans import model as MD
+from careloom.plans import payroll as P
 from careloom.plans import quality as Q
 from careloom.plans import refresh as RF
 from careloom.plans import reports as R
@@ -305,6 +308,44 @@ def missed_visit_risk(spark: SparkSession, folder: str) -> DataFrame:
     return FC.missed_visit_risk(_data(spark, folder).visits)
 
 
+def staffing_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits expected to start by agency and hour of the coming four weeks."""
+    return FC.staffing_forecast(_data(spark, folder).visits)
+
+
+def cover_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Free caregivers who could take over each missed visit."""
+    data = _data(spark, folder)
+    return CV.cover_candidates(data.visits, data.caregivers)
+
+
+def caregiver_timesheets(spark: SparkSession, folder: str) -> DataFrame:
+    """Minutes clocked and worked by caregiver and day, for payroll."""
+    return P.caregiver_timesheets(_data(spark, folder).visits)
+
+
+def overtime_charges(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the visits that ran into overtime, and add them up by the agency that pays."""
+    path = f"{RF.new_warehouse(spark, 'overtime')}/charged_visits"
+    P.charged_visits(_data(spark, folder).visits).withColumn(
+        "overtime_mins", F.col("overtime_us") / F.lit(M.MINUTE)).write.parquet(path)
+    return P.overtime_charges(spark.read.parquet(path))
+
+
+def clock_edit_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Clock times that later export lines changed."""
+    return P.clock_edit_audit(_data(spark, folder).carelog_exports)
+
+
+def sanitized_extract(spark: SparkSession, folder: str, secret: str | None = None) -> DataFrame:
+    """Write the model with pseudonyms for outside analysts; returns its visits.
+
+    Extracts with the same `secret` join with each other; without one, a random secret is used.
+    """
+    data = _data(spark, folder)
+    return X.write_extract(data.visits, data.caregivers, RF.new_warehouse(spark, "extract"), secret)
+
+
 # -- reports ------------------------------------------------------------------------------
 
 def top_performers(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from careloom.operators.overlap import with_prior_end
 from careloom.operators.percentile import exact_percentiles
+from careloom.operators.running import with_prior_total
 from careloom.operators.upsert import upsert_last_wins
 
 
@@ -134,3 +135,16 @@ def test_approximate_percentiles_respect_rank_bounds(spark, sf001):
             continue
         lo, hi = _rank_bounds(chars[r.caregiver_id], 0.5, 0.01)
         assert lo <= r.median_chars <= hi
+
+
+def test_prior_total_matches_running_sum(spark):
+    rng = random.Random(5)
+    start = dt.datetime(2024, 1, 1)
+    rows = [(rng.choice(["hot", "hot", "cold", "rare"]), start + dt.timedelta(minutes=rng.randint(0, 3000)), f"r{i:04d}", rng.randint(-50, 90))
+            for i in range(600)]
+    got = with_prior_total(spark.createDataFrame(rows, "who string, at timestamp, id string, n long"), ["who"], "n", "at", "id").collect()
+    totals, expected = {}, {}
+    for who, _, name, n in sorted(rows, key=lambda r: (r[1], r[2])):
+        expected[name] = totals.get(who, 0)
+        totals[who] = expected[name] + n
+    assert {r.id: r.prior_total for r in got} == expected
