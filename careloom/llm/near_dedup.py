@@ -10,6 +10,8 @@
 4. Pairs are confirmed on the full shingle sets and joined into components. A text may
    resemble others of its bucket but not the star's centre; buckets that still hold
    several components get new centres until a round finds no further link.
+5. What the stars may have missed is found exactly. Similar texts share one of their rarest
+   shingles, so the texts of buckets that are still open are joined on these.
 """
 
 from __future__ import annotations
@@ -30,6 +32,9 @@ from careloom.llm.words import find_words, mix, runs_of, small_batches
 BANDS, ROWS = 42, 6
 BINS = BANDS * ROWS
 
+# Cells that count how common shingles are; a rare one may look common, which costs no link.
+CELLS = 1 << 18
+
 # A text's place in its batch takes 12 bits of a sort key, the shingle's hash 52.
 _HASH_BITS = np.uint64(52)
 
@@ -103,6 +108,54 @@ def _similar(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iter
         yield batch.select(["a", "b"]).filter(pa.array(linked))
 
 
+def _tally(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(CELLS, dtype=np.int64)
+    for batch in small_batches(batches, "text"):
+        keys = shingle_keys(batch.column("text"), size)[0]
+        counts += np.bincount((keys % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
+    cells = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(counts[cells])], names=["cell", "n"])
+
+
+def _rarest(batches: Iterator[pa.RecordBatch], common: np.ndarray, size: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """The rarest shingles of each text, of which a similar text has one, and their places in order of rarity.
+
+    Texts that share `percent` of their union share as much of the larger one, and of the smaller
+    one 2 * percent / (100 + percent). The fewer shingles that the latter needs are marked ``few``.
+    """
+    for batch in small_batches(batches, "text"):
+        keys = shingle_keys(batch.column("text"), size)[0]
+        owner = (keys >> _HASH_BITS).astype(np.int64)
+        order = np.lexsort((keys, common[(keys % np.uint64(CELLS)).astype(np.int64)], owner))
+        n = np.bincount(owner, minlength=batch.num_rows)
+        place = np.arange(len(keys)) - np.repeat(np.cumsum(n) - n, n)
+        total = n[owner]    # keys are sorted by owner, before and after
+        chosen = place <= total + -percent * total // 100
+        few = place <= total + -2 * percent * total // (100 + percent)
+        shingle = keys[order] & np.uint64((1 << int(_HASH_BITS)) - 1)
+        rows = batch.select(["id", "component"]).take(pa.array(owner[chosen]))
+        yield pa.RecordBatch.from_arrays(
+            [*rows.columns, pa.array(shingle[chosen].view(np.int64)), pa.array(total[chosen]), pa.array(place[chosen]), pa.array(few[chosen])],
+            names=["id", "component", "shingle", "n", "place", "few"])
+
+
+def _sharing_rare_shingles(texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs of texts (``id``, ``component``, ``text``) of different components that may be similar; none is missed."""
+    tally = texts.select("text").mapInArrow(lambda batches: _tally(batches, size), "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    common = np.zeros(CELLS, dtype=np.int64)
+    common[tally["cell"].to_numpy()] = tally["n"].to_numpy()
+    rare = materialize(texts.mapInArrow(lambda batches: _rarest(batches, common, size, percent), T.StructType([
+        texts.schema["id"], T.StructField("component", texts.schema["component"].dataType),
+        *T.StructType.fromDDL("shingle long, n long, place long, few boolean")])), "rare-shingles")
+    small, large = (rare.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "component", "n", "place", "few"))) for side in "ab")
+    # At the first shingle that two texts share, enough others must be left to come.
+    left = F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
+    return small.where("few_a").join(large, "shingle").where(
+        "component_a <> component_b AND (n_a < n_b OR n_a = n_b AND id_a < id_b)").where(
+        left * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent).select(
+        F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_column: str = "doc_id",
                     text_column: str = "text") -> DataFrame:
     """Group documents whose word shingles overlap by `percent` or more of their union.
@@ -131,15 +184,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     some = members.select("id").distinct()
     texts = materialize(texts.join(some, "id", "left_semi"), "texts")
 
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        compared = pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b").join(
+            texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+        return materialize(compared.select("a", "b", "text_a", "text_b").mapInArrow(
+            lambda batches: _similar(batches, shingle_words, percent), pairs.schema).distinct(), "links")
+
     links = tried = None
     proposed = members.where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
     rounds, groups = 0, None
     while True:
         proposed = materialize(proposed, "pairs")
-        compared = proposed.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b").join(
-            texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-        found = materialize(compared.select("a", "b", "text_a", "text_b").mapInArrow(
-            lambda batches: _similar(batches, shingle_words, percent), proposed.schema).distinct(), "links")
+        found = confirmed(proposed)
         if links is not None and found.isEmpty():
             break
         links = found if links is None else links.union(found)
@@ -157,6 +213,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
             F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")).distinct().join(
             tried, ["a", "b"], "left_anti")
 
+    unsettled = grouped.join(open_buckets, "bucket", "left_semi").select("id", "component").distinct()
+    unsettled = materialize(texts.join(unsettled, "id"), "unsettled")
+    if not unsettled.isEmpty():
+        proposed = materialize(_sharing_rare_shingles(unsettled, shingle_words, percent).join(tried, ["a", "b"], "left_anti"), "pairs")
+        found = confirmed(proposed)
+        if not found.isEmpty():
+            groups = components(links.union(alike).union(found))
+
     by_words = same_words.where("first IS NOT NULL").select("one", "two", "first")
     nameless = signed.where("id IS NULL").join(by_words, ["one", "two"], "left").select(
         "id", "n_shingles", F.col("first").alias("node"))

@@ -53,6 +53,26 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, size):
         assert row.kept == (row.doc_id == row.component_id)
 
 
+def test_no_link_is_lost_among_texts_of_one_template(spark):
+    """Pairs just above the limit, in a crowd of texts just below it."""
+    rng = random.Random(3)
+
+    def changed(words, n):
+        words = list(words)
+        for place in rng.sample(range(len(words)), n):
+            words[place] = f"w{rng.random()}"
+        return words
+
+    template = [f"t{k}" for k in range(300)]
+    texts = [changed(template, 12) for _ in range(260)]
+    texts += [changed(one, 14) for one in texts[:40]]
+    rows = [(k, " ".join(one)) for k, one in enumerate(texts)]
+    rng.shuffle(rows)
+    groups = expected(rows, 2, 80)
+    assert len(rows) - 120 < len(set(groups.values())) < len(rows) - 20
+    assert {row.doc_id: row.component_id for row in near_duplicates(documents(spark, rows), shingle_words=2).collect()} == groups
+
+
 def test_rows_without_an_id_and_empty_tables(spark):
     out = near_duplicates(documents(spark, [(None, "one two three"), (7, "one two three"), (None, "alone"), (None, None)])).collect()
     assert sorted((str(row.doc_id), str(row.component_id), row.kept) for row in out) == [
