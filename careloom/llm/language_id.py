@@ -32,7 +32,8 @@ WEIGHT = 0.2
 # Pages that a host or suffix needs to outweigh the level above it.
 PRIOR_PAGES = 5.0
 
-_HIDDEN = re.compile(r"(?is)<(script|style|noscript)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>")
+_OPENING = re.compile(r"(?i)<(?:(script|style|noscript)\b|(!--))?")
+_CLOSING = {name: re.compile(rf"(?i)</{name}\s*>") for name in ("script", "style", "noscript")} | {"!--": re.compile("-->"), "": re.compile(">")}
 
 
 def triples(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -60,8 +61,23 @@ def _count(batches: Iterator[pa.RecordBatch], languages: list[str]) -> Iterator[
 
 
 def visible_text(page: str | None) -> str:
-    """The text of a page without tags, scripts, styles and comments."""
-    return html.unescape(_HIDDEN.sub(" ", page or ""))
+    """The text of a page without tags, scripts, styles and comments.
+
+    An opening without its end is a tag, or text if no ``>`` follows. The search for an end that
+    isn't there is made once, so the time grows with the length of the page alone.
+    """
+    page, parts, at, missing = page or "", [], 0, set()
+    while opening := _OPENING.search(page, at):
+        for kind in ((opening[1] or opening[2] or "").lower(), ""):
+            closing = None if kind in missing else _CLOSING[kind].search(page, opening.end() if kind else opening.start())
+            if closing:
+                break
+            missing.add(kind)
+        else:
+            break
+        parts.append(page[at:opening.start()])
+        at = closing.end()
+    return html.unescape(" ".join([*parts, page[at:]]))
 
 
 def _read(batches: Iterator[pa.RecordBatch], logs: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -79,23 +95,22 @@ def _best(scores: Column, languages: list[str]) -> Column:
     return F.element_at(F.array(*map(F.lit, languages)), F.array_position(scores, F.array_max(scores)).cast("int"))
 
 
-def identify_languages(pages: DataFrame, labelled: DataFrame, most_languages: int = 100, id_column: str = "page_id") -> DataFrame:
+def identify_languages(pages: DataFrame, labelled: DataFrame, id_column: str = "page_id") -> DataFrame:
     """Identify the language of every page.
 
     `pages` has ``url`` and ``html``, `labelled` texts (``text``) with their language
-    (``lang``), of which the `most_languages` most frequent ones are learned, from all their
-    texts. Returns the id column, ``host``, ``declared`` (the markup's language), ``text_lang``
+    (``lang``); every language is learned, from all its texts, and takes about
+    200 KB of each task's memory. Returns the id column, ``host``, ``declared`` (the markup's language), ``text_lang``
     (what the text alone says), ``lang`` and its probability ``confidence``.
 
     A page without text, address or declaration is judged by the rest, and one with nothing
     gets the most common language. Repeated pages count as often as they occur. Without
     labelled texts the language is NULL.
     """
-    usual = labelled.where("lang IS NOT NULL AND text IS NOT NULL").groupBy("lang").count().orderBy(F.desc("count"), "lang")
-    languages = sorted(row.lang for row in usual.limit(most_languages).collect())
+    languages = sorted(row.lang for row in labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("lang").distinct().collect())
     url = F.lower("url")
     host = F.regexp_extract(url, r"^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]+)", 1)
-    declared = F.nullif(F.lower(F.regexp_extract("html", r"""(?i)<(?:html|body)\b[^>]*?\slang\s*=\s*["']?([a-z]+)""", 1)), F.lit(""))
+    declared = F.nullif(F.lower(F.regexp_extract("html", r"""(?i)<(?:html|body)\b[^<>]*?\slang\s*=\s*["']?([a-z]+)""", 1)), F.lit(""))
     known = pages.select(F.col(id_column).alias("id"), F.coalesce(host, F.lit("")).alias("host"), declared.alias("declared"), "html")
     if not languages:
         return known.select(F.col("id").alias(id_column), "host", "declared", F.lit(None).cast("string").alias("text_lang"),
@@ -128,9 +143,8 @@ def identify_languages(pages: DataFrame, labelled: DataFrame, most_languages: in
     for said, language, n in read.where("declared IS NOT NULL").groupBy(code, "text_lang").count().collect():
         confusion[codes.index(said), languages.index(language)] += n
     confusion = np.log(confusion / confusion.sum(axis=0))
-    markup = F.array(*(F.lit(0.0) for _ in languages))
-    for said, row in zip(codes, confusion.tolist()):
-        markup = F.when(F.col("declared").isNotNull() & (code == said), F.array(*map(F.lit, row))).otherwise(markup)
+    # One row per language, and one for pages without a declaration.
+    markup = pages.sparkSession.createDataFrame([*zip(codes, confusion.tolist()), ("-", [0.0] * len(languages))], "said string, markup array<double>")
 
     own = F.array(*((F.col("text_lang") == language).cast("double") for language in languages))
 
@@ -139,9 +153,10 @@ def identify_languages(pages: DataFrame, labelled: DataFrame, most_languages: in
         total = F.aggregate(others, F.lit(0.0), lambda done, n: done + n)
         return F.zip_with(others, above, lambda n, share: (n + PRIOR_PAGES * share) / (total + PRIOR_PAGES))
 
-    joined = read.join(by_suffix, "suffix").join(by_host, "host")
+    joined = read.withColumn("said", F.when(F.col("declared").isNull(), "-").otherwise(code)).join(F.broadcast(markup), "said").join(
+        by_suffix, "suffix").join(by_host, "host")
     scored = joined.withColumn("suffix_share", smoothed("on_suffix", everywhere)).withColumn(
-        "share", smoothed("on_host", F.col("suffix_share"))).withColumn("markup", markup)
+        "share", smoothed("on_host", F.col("suffix_share")))
     scored = scored.withColumn("score", F.zip_with(F.zip_with("text_evidence", "markup", lambda a, b: a + b), "share", lambda a, b: a + F.ln(b)))
     total = F.aggregate("score", F.lit(0.0), lambda done, one: done + F.exp(one - F.array_max("score")))
     return scored.select(F.col("id").alias(id_column), "host", "declared", "text_lang", _best(F.col("score"), languages).alias("lang"),

@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import random
+import re
+import time
 
 from careloom.llm.language_id import identify_languages, visible_text
 from tests.llm.corpus import documents
@@ -43,3 +45,28 @@ def test_without_labels_or_pages(spark):
 def test_visible_text():
     assert visible_text("<p>a &amp; b<style>x{}</style><!-- c --></p>").split() == ["a", "&", "b"]
     assert visible_text(None) == ""
+
+
+def test_visible_text_equals_a_plain_pattern():
+    rng = random.Random(4)
+    hidden = re.compile(r"(?is)<(script|style|noscript)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>")
+    parts = ["<", ">", "<script>", "</SCRIPT >", "<style", "</style>", "<scripts>", "<!--", "-->", "<!-->", "a", " ", "\n", "</", "<noscript x>", "</noscript>"]
+    for _ in range(3000):
+        page = "".join(rng.choice(parts) for _ in range(rng.randint(0, 14)))
+        assert visible_text(page) == hidden.sub(" ", page), page
+
+
+def test_long_pages_without_closing_tags_take_no_longer():
+    begun = time.monotonic()
+    for part in ("<", "<script ", "<!-- ", "<style><", "</script"):
+        visible_text(part * (1_000_000 // len(part)))
+    assert time.monotonic() - begun < 20
+
+
+def test_more_than_a_hundred_languages(spark):
+    """Each made-up language has its own letters."""
+    names = [chr(97 + k // 26) + chr(97 + k % 26) for k in range(120)]
+    words = {name: "".join(chr(0x4E00 + 40 * k + j) for j in range(12)) for k, name in enumerate(names)}
+    labelled = spark.createDataFrame([(name, words[name] * 3) for name in names], "lang string, text string")
+    pages = spark.createDataFrame([(k, "http://a.example", f"<p>{words[name] * 2}") for k, name in enumerate(names)], "page_id long, url string, html string")
+    assert {row.page_id: row.lang for row in identify_languages(pages, labelled).collect()} == dict(enumerate(names))
