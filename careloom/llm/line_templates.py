@@ -4,12 +4,16 @@ Licence notes, banners and log lines repeat with other numbers, names or dates i
 tree of fixed depth sorts the lines: first by their number of tokens, then by their leading
 tokens. The lines of one leaf share a template: the tokens that most of them have in the
 same place; what varies is a variable field. A line that agrees with its leaf's template in
-most places belongs to it; any other line is its own template.
-
-A template is boilerplate if it stands in several unrelated documents. Near copies of one
-document share their lines too, but most other words as well, and count as one. Their lines
-stay, for near-duplicate removal to keep one of the copies. MinHash tells: of two texts that
-agree in a whole band of minima, only one counts.
+most places belongs to it. Several notices may share a leaf with each other or with ordinary
+lines, so the lines left over are sorted once more, by their last tokens, and get a template
+for each such group. Any line that still fits none is its own template.
+
+A template is boilerplate if it stands in several unrelated documents; two are enough for a
+long line, which nobody writes twice by chance. Near copies of one document share their
+lines too, but most other words as well, and count as one. Their lines stay, for
+near-duplicate removal to keep one of the copies. MinHash tells: of two texts that agree in
+a whole band of minima, only one counts. Where few texts hold a long line, that would be too
+coarse, so their sketches are compared in full.
 """
 
 from __future__ import annotations
@@ -21,6 +25,8 @@ from careloom.llm.scratch import materialize
 
 # Leading tokens that choose a leaf, below the number of tokens.
 DEPTH = 3
+# Last tokens that sort what fits no leaf's template.
+ENDING = 2
 # Tokens with a digit are variable wherever they stand.
 FIELD = "<*>"
 SPACES = " \t\x0b\f\r"
@@ -29,6 +35,8 @@ SPACES = " \t\x0b\f\r"
 BANDS, ROWS = 10, 5
 # Word pairs that stand for a text.
 PAIRS = 64
+# A text that shares this part of its word pairs with another is a copy or a part of it.
+COPY = 0.5
 
 
 def _tokens(line: Column) -> Column:
@@ -50,55 +58,98 @@ def _lines(docs: DataFrame, text_column: str) -> DataFrame:
     return split.select("doc", "size", F.explode(worded).alias("one")).select("doc", "size", "one.*")
 
 
-def _bands(docs: DataFrame, text_column: str) -> DataFrame:
-    """A hash for each band of minima over a text's word pairs, as ``bands``."""
+def _sketches(docs: DataFrame, text_column: str) -> DataFrame:
+    """For each row with a text: its number of distinct word pairs, and the PAIRS least of their hashes."""
     text = F.col(text_column)
     words = docs.where(text.isNotNull()).select(F.xxhash64(text).alias("doc"), F.split(text, r"\s+").alias("words"))
     pairs = F.zip_with("words", F.slice("words", 2, F.size("words")), lambda one, two: F.xxhash64(one, two))
-    least = words.select("doc", F.explode(F.slice(F.sort_array(F.array_distinct(pairs)), 1, PAIRS)).alias("pair"))
-    minima = least.groupBy("doc").agg(*(F.min(F.xxhash64("pair", F.lit(k))).alias(f"least{k}") for k in range(BANDS * ROWS)))
+    distinct = words.select("doc", F.array_distinct(pairs).alias("pairs"))
+    return distinct.select("doc", F.size("pairs").alias("n_pairs"), F.slice(F.sort_array("pairs"), 1, PAIRS).alias("sketch"))
+
+
+def _bands(sketches: DataFrame) -> DataFrame:
+    """A hash for each band of minima over a text's sketch, as ``bands``."""
+    minima = sketches.select("doc", F.explode("sketch").alias("pair")).groupBy("doc").agg(
+        *(F.min(F.xxhash64("pair", F.lit(k))).alias(f"least{k}") for k in range(BANDS * ROWS)))
     return minima.select("doc", F.array(*(
         F.xxhash64(F.lit(band), *(f"least{band * ROWS + k}" for k in range(ROWS))) for band in range(BANDS))).alias("bands"))
 
 
-def _unrelated(held: DataFrame, bands: DataFrame) -> DataFrame:
-    """How many unrelated texts hold each template: those that agree in no band with a lesser one."""
+def _apart(held: DataFrame, bands: DataFrame) -> DataFrame:
+    """The texts with each template that agree in no band with a lesser text that holds it."""
     first = held.join(bands, "doc").select("template", "doc", F.explode("bands").alias("band")).groupBy("template", "band").agg(
         F.min("doc").alias("doc"))
-    return first.groupBy("template", "doc").count().where(F.col("count") == BANDS).groupBy("template").agg(
-        F.count("*").alias("unrelated"))
+    return first.groupBy("template", "doc").count().where(F.col("count") == BANDS).select("template", "doc")
+
+
+def _unlike(few: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Templates of `few` (``template``, ``doc``, ``first``) with a text that is no copy or part of their first text."""
+    pairs = few.where("doc != first")
+    needed = pairs.select("doc").union(pairs.select("first")).distinct()
+    own = materialize(sketches.join(needed, "doc", "left_semi").dropDuplicates(["doc"]), "sketches-compared")
+    other = own.withColumnsRenamed({"doc": "first", "n_pairs": "first_pairs", "sketch": "first_sketch"})
+    both = pairs.join(own, "doc").join(other, "first")
+    # The least hashes of two sets together are a fair sample of their union.
+    union = F.slice(F.sort_array(F.array_union("sketch", "first_sketch")), 1, PAIRS)
+    shared = F.size(F.array_intersect(union, F.array_intersect("sketch", "first_sketch"))) / F.size(union)
+    overlap = shared / (1 + shared) * (F.col("n_pairs") + F.col("first_pairs"))
+    return both.where(overlap < COPY * F.least("n_pairs", "first_pairs")).select("template").distinct()
+
+
+def _usual_tokens(lines: DataFrame, group: str) -> DataFrame:
+    """For each `group` of lines with ``tokens``: the tokens by place that more than half of them have, as ``usual``."""
+    seen = lines.select(group, F.posexplode("tokens").alias("place", "token")).groupBy(group, "place", "token").count()
+    sizes = lines.groupBy(group).count().withColumnRenamed("count", "lines")
+    return seen.join(sizes, group).where("2 * count > lines").groupBy(group).agg(
+        F.map_from_entries(F.collect_list(F.struct("place", "token"))).alias("usual"))
+
+
+def _in_enough_texts(lines: DataFrame, group: str) -> DataFrame:
+    """The groups of lines that stand in at least ``least`` different texts."""
+    return lines.groupBy(group, "least", "doc").count().groupBy(group, "least").count().where("count >= least").select(group)
 
 
-def find_boilerplate(docs: DataFrame, text_column: str = "text", least_documents: int = 8, alike: float = 0.7) -> DataFrame:
+def find_boilerplate(docs: DataFrame, text_column: str = "text", least_documents: int = 8, alike: float = 0.7,
+                     long_line: int = 30) -> DataFrame:
     """The boilerplate lines of each distinct text: ``doc`` and ``size``, its hash and length, and ``dropped``, their numbers.
 
-    A template counts from `least_documents` unrelated texts on. `alike` is the share of its
-    tokens that a line must have in common with its leaf's template.
+    A template counts from `least_documents` unrelated texts on, one of `long_line` tokens or
+    more from two on. `alike` is the share of its tokens that a line must have in common with
+    a template.
     """
     # Tokens are a column of their own, so that each line is split once and not for each use.
     leaf = F.xxhash64(F.size("tokens"), _masked(F.slice("tokens", 1, DEPTH)))
-    placed = _lines(docs, text_column).withColumn("tokens", _tokens(F.col("line"))).withColumn("leaf", leaf)
-    leaves = materialize(placed.groupBy("leaf", "doc").count().groupBy("leaf").count().where(
-        F.col("count") >= least_documents).select("leaf"), "leaves")
+    least = F.when(F.size("tokens") >= long_line, min(2, least_documents)).otherwise(least_documents)
+    placed = _lines(docs, text_column).withColumn("tokens", _tokens(F.col("line"))).withColumn("leaf", leaf).withColumn("least", least)
+    leaves = materialize(_in_enough_texts(placed, "leaf"), "leaves")
 
     around = placed.join(leaves, "leaf", "left_semi").select(
-        "doc", "size", "at", "leaf", _masked(F.col("tokens")).alias("tokens"))
+        "doc", "size", "at", "leaf", "least", _masked(F.col("tokens")).alias("tokens"))
     lines = materialize(around.dropDuplicates(["doc", "size", "at"]), "shared-lines")
-    usual = lines.select("leaf", F.posexplode("tokens").alias("place", "token")).groupBy("leaf", "place", "token").count()
-    sizes = lines.groupBy("leaf").count().withColumnRenamed("count", "lines")
-    constant = usual.join(sizes, "leaf").where("2 * count > lines").groupBy("leaf").agg(
-        F.map_from_entries(F.collect_list(F.struct("place", "token"))).alias("template"))
 
-    same = F.size(F.filter(F.transform("tokens", lambda token, place: token == F.element_at("template", place)), lambda equal: equal))
+    same = F.size(F.filter(F.transform("tokens", lambda token, place: token == F.element_at("usual", place)), lambda equal: equal))
     fits = F.coalesce(same >= alike * F.size("tokens"), F.lit(False))
-    templated = materialize(lines.join(constant, "leaf", "left").select(
-        "doc", "size", "at",
-        F.when(fits, F.xxhash64("leaf")).otherwise(F.xxhash64("leaf", "tokens")).alias("template")), "templates")
-    held = templated.select("template", "doc").distinct()
-    frequent = held.groupBy("template").count().where(F.col("count") >= least_documents)
-    recurring = _unrelated(held.join(frequent, "template", "left_semi"), _bands(docs, text_column)).where(
-        F.col("unrelated") >= least_documents)
-    return templated.join(recurring.select("template"), "template", "left_semi").groupBy("doc", "size").agg(
+    ending = F.xxhash64("leaf", F.slice("tokens", -F.least(F.size("tokens"), F.lit(ENDING)), ENDING))
+    sorted_once = materialize(lines.join(_usual_tokens(lines, "leaf"), "leaf", "left").select(
+        "doc", "size", "at", "least", F.when(fits, F.xxhash64("leaf")).alias("template"),
+        F.when(~fits, ending).alias("ending"), F.when(~fits, F.col("tokens")).alias("tokens")), "templates")
+    left = sorted_once.where("template IS NULL")
+    again = _usual_tokens(left.join(_in_enough_texts(left, "ending"), "ending", "left_semi"), "ending")
+    templated = materialize(sorted_once.where("template IS NOT NULL").select("doc", "size", "at", "least", "template").union(
+        left.join(again, "ending", "left").select(
+            "doc", "size", "at", "least", F.when(fits, F.xxhash64("ending")).otherwise(F.xxhash64("ending", "tokens")))), "lines-by-template")
+
+    held = templated.select("template", "least", "doc").distinct()
+    frequent = _in_enough_texts(held, "template")
+    sketches = materialize(_sketches(docs, text_column), "sketches")
+    apart = materialize(_apart(held.join(frequent, "template", "left_semi"), _bands(sketches)), "unrelated")
+    counted = apart.groupBy("template").agg(F.count("*").alias("unrelated"), F.min("doc").alias("first"))
+    many = counted.where(F.col("unrelated") >= least_documents).select("template")
+    # Only long lines are left here with fewer texts: a handful for each template.
+    long_ones = held.where(F.col("least") < least_documents).select("template").distinct()
+    few = counted.where((F.col("unrelated") >= 2) & (F.col("unrelated") < least_documents)).join(long_ones, "template", "left_semi")
+    recurring = many.union(_unlike(apart.join(few, "template"), sketches))
+    return templated.join(recurring, "template", "left_semi").groupBy("doc", "size").agg(
         F.sort_array(F.collect_set("at")).alias("dropped"))
 
 

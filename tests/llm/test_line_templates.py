@@ -60,6 +60,45 @@ def test_notices_of_several_lines_go_wherever_they_stand(spark):
         assert [lines[k] for k in row.dropped_lines] == [*notice, ending], row.doc_id
 
 
+def test_long_passages_go_from_two_unrelated_texts_on(spark):
+    rng = random.Random(11)
+    passages = [line(rng, 55) for _ in range(12)]
+    rows, shared = [], {}
+    for k in range(24):
+        own = [line(rng, 20) for _ in range(10)]
+        own.insert(rng.randrange(10), passages[k // 2])
+        rows.append((k, "\n".join(own)))
+        shared[k] = {passages[k // 2]}
+    # Near copies and parts of one text share long lines too; a short line in two texts is chance.
+    for k in range(100, 130, 3):
+        whole = [line(rng, 50) for _ in range(6)]
+        edited = [" ".join(w if rng.random() > 0.1 else line(rng, 1) for w in one.split()) for one in whole[:3]] + whole[3:]
+        rows += [(k, "\n".join(whole)), (k + 1, "\n".join(edited)), (k + 2, "\n".join(whole[:3]))]
+    short = line(rng, 6)
+    rows += [(k, "\n".join([line(rng, 40), short, line(rng, 40)])) for k in (200, 201)]
+    before = dict(rows)
+    for row in drop_boilerplate(documents(spark, rows)).collect():
+        lines = before[row.doc_id].split("\n")
+        assert {lines[k] for k in row.dropped_lines} == shared.get(row.doc_id, set()), row.doc_id
+
+
+def test_notices_that_share_a_leaf_have_templates_of_their_own(spark):
+    rng = random.Random(12)
+    rows, notices = [], {}
+    for k in range(60):
+        # Both notices have nine tokens and begin alike, as do many ordinary lines.
+        name = line(rng, 1)
+        notice = f"All the texts {name} wrote are free to copy" if k % 2 else f"All the texts here belong to {name} and friends"
+        own = [f"All the texts {line(rng, 6)}" for _ in range(8)]
+        own.insert(rng.randrange(8), notice)
+        rows.append((k, "\n".join(own)))
+        notices[k] = notice
+    before = dict(rows)
+    for row in drop_boilerplate(documents(spark, rows)).collect():
+        lines = before[row.doc_id].split("\n")
+        assert [lines[k] for k in row.dropped_lines] == [notices[row.doc_id]], row.doc_id
+
+
 def test_no_documents_and_clashing_columns(spark):
     assert drop_boilerplate(documents(spark, [])).count() == 0
     docs = documents(spark, [(1, "a\nb")]).withColumnsRenamed({"lang": "dropped_lines", "source": "size"})
