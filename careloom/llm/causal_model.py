@@ -1,13 +1,14 @@
 """A small causal self-attention model over subword ids, trained and run in numpy.
 
-The output layer mixes a few fixed distributions over the vocabulary, each counted after one
-class of subwords; the attention decides on the mixture. A token's probability then costs a
-few multiplications instead of a softmax over the whole vocabulary, and still sums to one.
+The output layer mixes a few distributions over the vocabulary: what follows each of some
+classes of subwords, and what follows the subword itself. All are counted, the attention
+decides on the mixture. A token's probability then costs a few multiplications instead of a
+softmax over the whole vocabulary, and still sums to one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -17,7 +18,14 @@ BOUNDARY = 50256       # stands before every text and ends it
 STRIDE = 32            # ids that a window scores
 CONTEXT = 2 * STRIDE   # ids that a window sees
 WIDTH = 16
-MIXTURE = 16
+MIXTURE = 16           # all but the last belong to a class; the last follows single subwords
+SLOT_BITS = 21         # pairs of subwords with a probability of their own: one for each slot
+OUTSIDE = 65535        # fills windows before and after a text
+SLOT_FACTOR = 2654435769
+BACKING = 20           # how many observations the distribution of its class weighs after a subword
+
+# Rows of each parameter; all have WIDTH columns.
+PARAMETERS = {"embed": VOCABULARY, "place": CONTEXT, "query": WIDTH, "key": WIDTH, "value": WIDTH, "gate": WIDTH}
 
 _CAUSAL = np.where(np.arange(CONTEXT) > np.arange(STRIDE, CONTEXT)[:, None], np.float32(-1e9), np.float32(0))
 
@@ -41,12 +49,26 @@ def softmax(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def slot_of(pairs: np.ndarray) -> np.ndarray:
+    """The slot of each pair, from 0; a pair is its first id times VOCABULARY plus its second."""
+    return pairs.astype(np.uint32) * np.uint32(SLOT_FACTOR) >> np.uint32(32 - SLOT_BITS)
+
+
 @dataclass
 class CausalModel:
-    """Parameters by name, and the mixture's distributions as one row per subword."""
+    """Parameters by name; the mixture's distributions as one row per subword; pairs by slot.
+
+    A pair's chance is its own share, if its slot holds it, and what `rest` leaves to the
+    distribution after its first subword's class; `unit` is one observation's share.
+    """
 
     weights: dict[str, np.ndarray]
     outputs: np.ndarray
+    pairs: np.ndarray
+    shares: np.ndarray
+    rest: np.ndarray
+    unit: np.ndarray
+    of: np.ndarray
     tables: dict[str, np.ndarray] = field(default_factory=dict)
 
     def __getstate__(self) -> dict:
@@ -58,6 +80,21 @@ class CausalModel:
             self.tables[name] = self.weights["embed"] @ self.weights[name]
         return self.tables[name], self.weights["place"] @ self.weights[name]
 
+    def chances(self, before: np.ndarray, after: np.ndarray, known: bool = False) -> np.ndarray:
+        """The chance of `after` in each distribution of the mixture.
+
+        `known` leaves one observation of each pair out, for texts that were counted themselves.
+        """
+        chance = self.outputs[after]
+        pairs = (before * VOCABULARY + after).astype(np.uint32)
+        slots = slot_of(pairs)
+        backing = np.take_along_axis(chance, self.of[before][..., None], axis=-1)[..., 0]
+        share, rest = np.where(self.pairs[slots] == pairs, self.shares[slots], 0), self.rest[before]
+        if known:
+            share, rest = np.maximum(share - self.unit[before], 0), rest + self.unit[before]
+        chance[..., -1] = rest * backing + share
+        return chance
+
     def log_probabilities(self, ids: np.ndarray, bounds: np.ndarray, batch: int = 512) -> np.ndarray:
         """Log probability of each id after those before it in its text, closing BOUNDARY included.
 
@@ -79,82 +116,117 @@ class CausalModel:
             early = seen < bounds[own]
             if early.any():
                 weight += np.where(early, np.float32(-1e9), np.float32(0))[:, None]
-            hidden = softmax(weight) @ values + self.weights["embed"][tokens[:, STRIDE:]] + self.weights["place"][STRIDE:]
+            weight -= weight.max(axis=-1, keepdims=True)
+            np.exp(weight, out=weight)
+            hidden = weight @ values / weight.sum(axis=-1, keepdims=True) + self.weights["embed"][tokens[:, STRIDE:]] + self.weights["place"][STRIDE:]
             mixture = softmax(hidden @ self.weights["gate"])
-            chance = np.einsum("btc,btc->bt", mixture, self.outputs[after[np.minimum(scored, len(ids) - 1)]])
+            chance = np.einsum("btc,btc->bt", mixture, self.chances(tokens[:, STRIDE:], after[np.minimum(scored, len(ids) - 1)]))
             out[scored[inside]] = np.log(chance[inside])
         return out
 
 
-def _classes(before: np.ndarray, after: np.ndarray, rng: np.random.Generator) -> np.ndarray:
-    """Group subwords by what follows them: k-means on their next subwords, hashed to 64 bins."""
-    follow = np.bincount(before * 64 + after * 40503 % 65537 % 64, minlength=VOCABULARY * 64).reshape(-1, 64).astype(np.float32)
+def observe(ids: np.ndarray, bounds: np.ndarray, rng: np.random.Generator, every: int) -> tuple[np.ndarray, np.ndarray]:
+    """What texts teach: each pair of neighbouring ids, and one in `every` windows to train on.
+
+    A window holds the CONTEXT ids that it sees and the one after them.
+    """
+    after = np.append(ids[1:], BOUNDARY)
+    after[bounds[1:] - 1] = BOUNDARY
+    first, text = windows(bounds)
+    pick = np.flatnonzero(rng.random(len(first)) * every < 1)
+    place = first[pick, None] + np.arange(-STRIDE, STRIDE + 1)
+    begin, end = bounds[text[pick], None], bounds[text[pick] + 1, None]
+    seen = np.where((place >= begin) & (place < end), ids[np.clip(place, 0, len(ids) - 1)], OUTSIDE)
+    return ids * VOCABULARY + after, np.where(place == end, BOUNDARY, seen).astype(np.uint16)
+
+
+def classes(pairs: np.ndarray, n: np.ndarray, seed: int = 1) -> np.ndarray:
+    """Every subword's class: k-means on what follows it, hashed to 64 bins, from pairs seen `n` times."""
+    before, after = np.divmod(pairs, VOCABULARY)
+    follow = np.bincount(before * 64 + after * 40503 % 65537 % 64, weights=n, minlength=VOCABULARY * 64).reshape(-1, 64).astype(np.float32)
     total = follow.sum(axis=1)
-    follow = np.sqrt((follow + follow.sum(axis=0) / total.sum() * 4) / (total[:, None] + 4))
+    follow = np.sqrt((follow + follow.sum(axis=0) / max(total.sum(), 1) * 4) / (total[:, None] + 4))
     frequent = np.argsort(-total, kind="stable")[:512]
-    centres = follow[rng.choice(frequent, MIXTURE, replace=False)]
+    centres = follow[np.random.default_rng(seed).choice(frequent, MIXTURE - 1, replace=False)]
     for _ in range(12):
         of = np.argmax(follow @ centres.T - (centres ** 2).sum(axis=1) / 2, axis=1)
-        for c in range(MIXTURE):
+        for c in range(MIXTURE - 1):
             if (mass := total[of == c]).sum():
                 centres[c] = mass @ follow[of == c] / mass.sum()
     return of
 
 
-def _gradients(w: dict[str, np.ndarray], outputs: np.ndarray, seen: np.ndarray, after: np.ndarray,
-               early: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
-    """Mean loss of the scored half of each window, and its gradient for every parameter."""
+def initial_model(of: np.ndarray, after_class: np.ndarray, after_id: np.ndarray, pairs: np.ndarray, n: np.ndarray,
+                  seed: int = 1) -> CausalModel:
+    """The model before its attention is trained.
+
+    `after_class` counts each subword after each class of `of`, `after_id` all subwords after
+    each one; `pairs`, at most one for each slot, were seen `n` times.
+    """
+    overall = (after_class.sum(axis=0) + 0.5) / (after_class.sum() + 0.5 * VOCABULARY)
+    outputs = np.vstack(((after_class + 500 * overall) / (after_class.sum(axis=1, keepdims=True) + 500), overall)).T.astype(np.float32)
+    before, slots = pairs // VOCABULARY, slot_of(pairs)
+    held, shares = np.zeros(1 << SLOT_BITS, dtype=np.uint32), np.zeros(1 << SLOT_BITS, dtype=np.float32)
+    held[slots], shares[slots] = pairs, n / (after_id[before] + BACKING)
+    rest = 1 - np.bincount(before, weights=n, minlength=VOCABULARY) / (after_id + BACKING)
+
+    rng = np.random.default_rng(seed)
+    w = {name: rng.normal(0, 0.1, (rows, WIDTH)).astype(np.float32) for name, rows in PARAMETERS.items()}
+    w["embed"][np.arange(VOCABULARY), of] += 2
+    w["gate"] += np.eye(WIDTH, MIXTURE, dtype=np.float32)
+    w["place"][:, -1] += 2      # the last distribution is the best one to begin with
+    w["gate"][-1, -1] += 1
+    return CausalModel(w, outputs, held, shares, rest.astype(np.float32), (1 / (after_id + BACKING)).astype(np.float32), of)
+
+
+def _gradients(w: dict[str, np.ndarray], chances: np.ndarray, seen: np.ndarray, early: np.ndarray,
+               inside: np.ndarray) -> dict[str, np.ndarray]:
+    """Gradient of the mean loss over the scored ids `inside` their texts, for every parameter."""
     x = w["embed"][seen] + w["place"]
     late = x[:, STRIDE:]
     q, k, v = late @ w["query"], x @ w["key"], x @ w["value"]
     a = softmax(q @ k.transpose(0, 2, 1) + _CAUSAL + np.where(early, np.float32(-1e9), np.float32(0))[:, None])
     h = late + a @ v
     g = softmax(h @ w["gate"])
-    share = g * outputs[after]
-    chance = share.sum(axis=-1, keepdims=True)
-    dz = (g - share / chance) / after.size
+    share = g * chances
+    dz = (g - share / share.sum(axis=-1, keepdims=True)) * (inside / np.float32(inside.sum()))[..., None]
     dh = dz @ w["gate"].T
     dv, da = a.transpose(0, 2, 1) @ dh, dh @ v.transpose(0, 2, 1)
     ds = a * (da - (da * a).sum(axis=-1, keepdims=True))
     dq, dk = ds @ k, ds.transpose(0, 2, 1) @ q
     dx = dk @ w["key"].T + dv @ w["value"].T
     dx[:, STRIDE:] += dh + dq @ w["query"].T
+
     def flat(one: np.ndarray, two: np.ndarray) -> np.ndarray:
         return one.reshape(-1, one.shape[-1]).T @ two.reshape(-1, two.shape[-1])
 
     embed = np.zeros_like(w["embed"])
     np.add.at(embed, seen, dx)
-    return -float(np.log(chance).mean()), {
-        "embed": embed, "place": dx.sum(axis=0), "query": flat(late, dq), "key": flat(x, dk), "value": flat(x, dv), "gate": flat(h, dz)}
+    return {"embed": embed, "place": dx.sum(axis=0), "query": flat(late, dq), "key": flat(x, dk), "value": flat(x, dv), "gate": flat(h, dz)}
 
 
-def train(texts: Iterator[np.ndarray], steps: int = 300, batch: int = 64, rate: float = 0.01, seed: int = 1) -> CausalModel:
-    """Fit a model on texts given as arrays of subword ids."""
-    rng = np.random.default_rng(seed)
-    opened = [np.append(BOUNDARY, text).astype(np.int64) for text in texts] or [np.array([BOUNDARY])]
-    ids, bounds = np.concatenate(opened), np.cumsum([0, *map(len, opened)])
-    after = np.append(ids[1:], BOUNDARY)
-    of = _classes(ids, after, rng)
-    counts = np.bincount(of[ids] * VOCABULARY + after, minlength=MIXTURE * VOCABULARY).reshape(MIXTURE, -1).astype(np.float64)
-    overall = (counts.sum(axis=0) + 0.5) / (len(ids) + 0.5 * VOCABULARY)
-    outputs = ((counts + 500 * overall) / (counts.sum(axis=1, keepdims=True) + 500)).T.astype(np.float32)
-
-    w = {name: rng.normal(0, 0.1, (rows, columns)).astype(np.float32) for name, rows, columns in (
-        ("embed", VOCABULARY, WIDTH), ("place", CONTEXT, WIDTH), ("query", WIDTH, WIDTH), ("key", WIDTH, WIDTH),
-        ("value", WIDTH, WIDTH), ("gate", WIDTH, MIXTURE))}
-    w["embed"][np.arange(VOCABULARY), of] += 2
-    w["gate"] += 2 * np.eye(WIDTH, MIXTURE, dtype=np.float32)
-    first, text = windows(bounds)
+def fit(model: CausalModel, chunks: Iterable[np.ndarray], steps: int, batch: int = 128, rate: float = 0.01, seed: int = 1) -> dict[str, np.ndarray]:
+    """New parameters after training on chunks of windows from :func:`observe`.
+
+    `steps` is about how many batches there are; the rate falls to a tenth over them.
+    """
+    rng, step = np.random.default_rng(seed), 0
+    w = {name: x.copy() for name, x in model.weights.items()}
     mean = {name: np.zeros_like(x) for name, x in w.items()}
     square = {name: np.zeros_like(x) for name, x in w.items()}
-    for step in range(1, steps + 1):
-        pick = rng.integers(0, len(first), batch)
-        seen = first[pick, None] + np.arange(-STRIDE, STRIDE)
-        scored = np.minimum(seen[:, STRIDE:], bounds[text[pick] + 1, None] - 1)
-        early = seen < bounds[text[pick], None]
-        _, gradient = _gradients(w, outputs, ids[np.clip(seen, 0, len(ids) - 1)], after[scored], early)
-        for name, slope in gradient.items():
-            mean[name] += 0.1 * (slope - mean[name])
-            square[name] += 0.01 * (slope ** 2 - square[name])
-            w[name] -= rate * (1 - step / (steps + 1)) * (mean[name] / (1 - 0.9 ** step)) / (np.sqrt(square[name] / (1 - 0.99 ** step)) + 1e-8)
-    return CausalModel(w, outputs)
+    for chunk in chunks:
+        order = rng.permutation(len(chunk))
+        for k in range(0, len(order), batch):
+            step += 1
+            window = chunk[order[k:k + batch]].astype(np.int64)
+            inside = window[:, STRIDE + 1:] != OUTSIDE
+            early = np.arange(CONTEXT) < np.argmax(window != OUTSIDE, axis=1)[:, None]
+            window[window == OUTSIDE] = BOUNDARY
+            seen = window[:, :-1]
+            gradient = _gradients(w, model.chances(seen[:, STRIDE:], window[:, STRIDE + 1:], known=True), seen, early, inside)
+            pace = rate * max(1 - step / (steps + 1), 0.1)
+            for name, slope in gradient.items():
+                mean[name] += 0.1 * (slope - mean[name])
+                square[name] += 0.01 * (slope ** 2 - square[name])
+                w[name] -= pace * (mean[name] / (1 - 0.9 ** step)) / (np.sqrt(square[name] / (1 - 0.99 ** step)) + 1e-8)
+    return w

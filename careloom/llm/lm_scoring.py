@@ -1,7 +1,6 @@
 """Score whole texts with a word count model and a causal attention model.
 
-Word counts cover all training documents. The attention model is fitted on at most
-`sample` of them; every text is scored in full, in overlapping windows.
+Both learn from all training documents. Every text is scored in full, in overlapping windows.
 
 The count of a word is looked up in two ways. Words that make up more than one in
 `frequent` training words are at most `frequent` in number, so tasks get a table of them.
@@ -19,9 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from careloom.llm.causal_model import BOUNDARY, CausalModel, train
+from careloom.llm.attention_training import learn_model, open_texts
+from careloom.llm.causal_model import CausalModel
 from careloom.llm.scratch import materialize
-from careloom.llm.subwords import encode, tokenizer_folder
+from careloom.llm.subwords import tokenizer_folder
 from careloom.llm.words import among, find_words, small_batches, sums
 
 LOG10 = np.log(10)
@@ -57,9 +57,8 @@ def _score(batches: Iterator[pa.RecordBatch], known: np.ndarray, logs: np.ndarra
         values = np.append(logs, 0)[at][place]    # words outside the table, at -1, add 0
         rare = at[place] < 0
         total = np.concatenate(([0], np.cumsum(values)))
-        opened = [np.append(np.uint32(BOUNDARY), encode(text or "", folder)) for text in batch.column("text").to_pylist()]
-        bounds = np.cumsum([0, *map(len, opened)])
-        chances = model.log_probabilities(np.concatenate(opened).astype(np.int64), bounds)
+        ids, bounds = open_texts(batch.column("text"), folder)
+        chances = model.log_probabilities(ids, bounds)
 
         pairs, times = np.unique(words.text_of[rare] * len(distinct) + place[rare], return_counts=True)
         owner, word = np.divmod(pairs, max(len(distinct), 1))
@@ -75,7 +74,7 @@ def _score(batches: Iterator[pa.RecordBatch], known: np.ndarray, logs: np.ndarra
         row += n
 
 
-def score_texts(docs: DataFrame, sample: int = 2000, frequent: int = 2_000_000, id_column: str = "doc_id",
+def score_texts(docs: DataFrame, frequent: int = 2_000_000, id_column: str = "doc_id",
                 text_column: str = "text", vocabulary_folder: str | None = None) -> DataFrame:
     """Score every document with models learned from four fifths of them.
 
@@ -106,8 +105,7 @@ def score_texts(docs: DataFrame, sample: int = 2000, frequent: int = 2_000_000,
     order = np.argsort(known)
     known, logs = known[order], np.log10(n[order] + 0.5)
 
-    chosen = training.where("text IS NOT NULL").orderBy(F.xxhash64("id", F.lit(7)), "id").limit(sample).select("text").toLocalIterator()
-    model = train(encode(row.text, folder) for row in chosen)
+    model = learn_model(training, folder)
     tables = docs.sparkSession.sparkContext.broadcast((known, logs, model))
 
     schema = T.StructType([T.StructField("row", T.LongType()), T.StructField("id", docs.schema[id_column].dataType),
