@@ -9,8 +9,9 @@ lines, so the lines left over are sorted once more, by their last tokens, and ge
 for each such group. Any line that still fits none is its own template.
 
 A template is boilerplate if it stands in several unrelated documents; two are enough for a
-long line, which nobody writes twice by chance. Near copies of one document share their
-lines too, but most other words as well, and count as one. Their lines stay, for
+long line, which nobody writes twice by chance; where so few share it, only tokens with a
+digit may differ. Near copies of one document share their lines too, but most other words as
+well, and count as one. Their lines stay, for
 near-duplicate removal to keep one of the copies. MinHash tells: of two texts that agree in
 a whole band of minima, only one counts. Where few texts hold a long line, that would be too
 coarse, so their sketches are compared in full.
@@ -105,8 +106,9 @@ def _usual_tokens(lines: DataFrame, group: str) -> DataFrame:
 
 
 def _in_enough_texts(lines: DataFrame, group: str) -> DataFrame:
-    """The groups of lines that stand in at least ``least`` different texts."""
-    return lines.groupBy(group, "least", "doc").count().groupBy(group, "least").count().where("count >= least").select(group)
+    """The groups of lines that stand in at least ``least`` different texts, and their number of ``texts``."""
+    texts = lines.groupBy(group, "least", "doc").count().groupBy(group, "least").agg(F.count("*").alias("texts"))
+    return texts.where("texts >= least").select(group, "texts")
 
 
 def find_boilerplate(docs: DataFrame, text_column: str = "text", least_documents: int = 8, alike: float = 0.7,
@@ -123,21 +125,24 @@ def find_boilerplate(docs: DataFrame, text_column: str = "text", least_documents
     placed = _lines(docs, text_column).withColumn("tokens", _tokens(F.col("line"))).withColumn("leaf", leaf).withColumn("least", least)
     leaves = materialize(_in_enough_texts(placed, "leaf"), "leaves")
 
-    around = placed.join(leaves, "leaf", "left_semi").select(
-        "doc", "size", "at", "leaf", "least", _masked(F.col("tokens")).alias("tokens"))
+    # Lines that few texts share need no common template, so their tokens stay behind.
+    around = placed.join(leaves, "leaf").withColumn("masked", _masked(F.col("tokens"))).select(
+        "doc", "size", "at", "leaf", "least", F.xxhash64("leaf", "masked").alias("whole"),
+        F.when(F.col("texts") >= least_documents, F.col("masked")).alias("tokens"))
     lines = materialize(around.dropDuplicates(["doc", "size", "at"]), "shared-lines")
 
     same = F.size(F.filter(F.transform("tokens", lambda token, place: token == F.element_at("usual", place)), lambda equal: equal))
     fits = F.coalesce(same >= alike * F.size("tokens"), F.lit(False))
     ending = F.xxhash64("leaf", F.slice("tokens", -F.least(F.size("tokens"), F.lit(ENDING)), ENDING))
     sorted_once = materialize(lines.join(_usual_tokens(lines, "leaf"), "leaf", "left").select(
-        "doc", "size", "at", "least", F.when(fits, F.xxhash64("leaf")).alias("template"),
+        "doc", "size", "at", "least", "whole", F.when(fits, F.xxhash64("leaf")).alias("template"),
         F.when(~fits, ending).alias("ending"), F.when(~fits, F.col("tokens")).alias("tokens")), "templates")
     left = sorted_once.where("template IS NULL")
-    again = _usual_tokens(left.join(_in_enough_texts(left, "ending"), "ending", "left_semi"), "ending")
+    endings = _in_enough_texts(left.where("tokens IS NOT NULL"), "ending")
+    again = _usual_tokens(left.join(endings, "ending", "left_semi"), "ending")
     templated = materialize(sorted_once.where("template IS NOT NULL").select("doc", "size", "at", "least", "template").union(
         left.join(again, "ending", "left").select(
-            "doc", "size", "at", "least", F.when(fits, F.xxhash64("ending")).otherwise(F.xxhash64("ending", "tokens")))), "lines-by-template")
+            "doc", "size", "at", "least", F.when(fits, F.xxhash64("ending")).otherwise(F.col("whole")))), "lines-by-template")
 
     held = templated.select("template", "least", "doc").distinct()
     frequent = _in_enough_texts(held, "template")
