@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 
+from careloom.llm import line_templates
 from careloom.llm.line_templates import drop_boilerplate
 from tests.llm.corpus import ODD, documents, text
 
@@ -99,6 +100,15 @@ def test_notices_that_share_a_leaf_have_templates_of_their_own(spark):
         assert [lines[k] for k in row.dropped_lines] == [notices[row.doc_id]], row.doc_id
 
 
+def test_leaves_that_share_a_cell_keep_their_own_lines(spark, monkeypatch):
+    rng = random.Random(13)
+    notice = "Printed by the friends of this site"
+    rows = [(k, "\n".join([*(line(rng, 20) for _ in range(9)), notice])) for k in range(40)]
+    monkeypatch.setattr(line_templates, "CELLS", 1)
+    for row in drop_boilerplate(documents(spark, rows)).collect():
+        assert row.dropped_lines == [9], row.doc_id
+
+
 def test_no_documents_and_clashing_columns(spark):
     assert drop_boilerplate(documents(spark, [])).count() == 0
     docs = documents(spark, [(1, "a\nb")]).withColumnsRenamed({"lang": "dropped_lines", "source": "size"})
