@@ -6,7 +6,9 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from careloom.llm import causal_model
 from careloom.llm.attention_training import learn_model, open_texts
@@ -75,6 +77,17 @@ def test_attention_learns_to_predict_and_windows_score_each_id_once():
     assert together.sum() > model.log_probabilities(ids, bounds).sum()
 
 
+def test_attention_is_trained_on_every_window(spark, monkeypatch):
+    trained = []
+    count = DataFrame.count
+    monkeypatch.setattr(DataFrame, "count", lambda frame: trained.append(count(frame)) or trained[-1])
+    folder = tokenizer_folder()
+    texts = [text(random.Random(k), 100 + k) for k in range(20)]
+    learn_model(spark.createDataFrame([(one,) for one in texts], "text string"), folder)
+    ids, bounds = open_texts(pa.array(texts), folder)
+    assert sum(trained) == len(causal_model.windows(bounds)[0])
+
+
 def test_attention_model_beats_counts_of_pairs(spark, sf001):
     """Both learn from all training documents and predict the subwords of held-out ones."""
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("text")
