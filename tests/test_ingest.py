@@ -11,6 +11,7 @@ import uuid
 
 import pytest
 
+from careloom.plans import ingest as ingest_module
 from careloom.plans import model as MD
 from careloom.plans import stage as S
 from careloom.plans.ingest import ingest, load_history
@@ -132,6 +133,17 @@ def test_rerun_and_first_seen_stamp(spark, tmp_path):
     assert stamps == {K1: t1, K2: t1, K3: t2}
 
 
+def test_a_key_on_many_lines_is_loaded_like_any_other(spark, tmp_path, monkeypatch):
+    files = exports(spark, [("carelog_file", first_file(spark)), ("carelog_reload", second_file(spark).where("line_no = 3"))])
+    stages = []
+    for crowded in (ingest_module.CROWDED, 1):
+        monkeypatch.setattr(ingest_module, "CROWDED", crowded)
+        store = SnapshotStore(spark, str(tmp_path / f"crowded-{crowded}"))
+        ingest(files, CARELOGS, store, loaded_at=dt.datetime(2024, 7, 1))
+        stages.append(sorted(store.read(CARELOGS.name).collect()))
+    assert stages[0] == stages[1] and [r.caregiver_id for r in stages[0]] == ["cg2", "cg1"]
+
+
 def _caregivers(spark, rows):
     return spark.createDataFrame(rows, "line_no long, caregiver_id string, status string, "
                                        "locations_id string, location_name string, "

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from careloom.sources import store as stored
 from careloom.sources.store import SnapshotStore
 
 
@@ -34,6 +35,16 @@ def test_a_small_change_rewrites_its_buckets_alone(spark, tmp_path):
     assert store.read("t").count() == 3001
 
 
+def test_rows_that_do_not_change_are_not_shuffled(spark, tmp_path, monkeypatch):
+    store, shuffled, deal = SnapshotStore(spark, str(tmp_path / "s"), rows_per_bucket=1000), [], stored.deal
+    monkeypatch.setattr(stored, "deal", lambda rows, *rest: shuffled.append(rows.count()) or deal(rows, *rest))
+    write(store, rows(spark, [f"k{i}" for i in range(3000)], 1))
+    changes = rows(spark, [f"k{i}" for i in range(100)] + ["new"], 2).union(rows(spark, ["k200"], 2, gone=True))
+    assert len(write(store, changes)[1]) == 4 and 3000 <= shuffled[0] and shuffled[1] < 300
+    found = {r.id: (r.value, r.since) for r in store.read("t").collect()}
+    assert found == {f"k{i}": (1 + (i < 100), 1) for i in range(3000) if i != 200} | {"new": (2, 2)}
+
+
 def test_a_keyed_table_may_lose_all_rows(spark, tmp_path):
     store = SnapshotStore(spark, str(tmp_path / "s"))
     write(store, rows(spark, ["a", "b"], 1))
