@@ -69,3 +69,12 @@ def test_snapshots_that_nothing_needs(spark, tmp_path):
     store.release()
     assert store.remove_unneeded() == [old]
     assert os.listdir(tmp_path / "s" / "snapshots") == [new] and store.read("t").first().id == "b"
+
+
+def test_most_keys_that_are_not_wanted_are_told_apart(spark):
+    table = spark.range(20_000).selectExpr("id", "if(id % 100 = 0, null, id) AS other")
+    wanted = table.where("id % 50 = 7 OR id = 100")
+    marked = stored.mark_keys(table, wanted, ["id", "other"], "maybe")
+    assert marked.columns == ["id", "other", "maybe"]
+    assert marked.join(wanted, "id", "left_semi").where("maybe").count() == wanted.count() == 401
+    assert marked.where("maybe").count() < 450
