@@ -113,3 +113,18 @@ def test_attention_model_beats_counts_of_pairs(spark, sf001):
     n = np.array([seen[pair] for pair in (before * size + after).tolist()])
     plain = min(-np.log((n + k * single[after]) / (opened[before] + k)).mean() for k in (1, 5, 20, 100))
     assert loss < plain, (loss, plain)
+
+
+def test_a_row_makes_up_for_the_steps_it_missed():
+    rng, every = np.random.default_rng(0), np.arange(2)
+    slopes = rng.normal(1, 0.3, (400, 2, 1)).astype(np.float32)
+    slopes[:, 1][np.arange(400) % 10 > 0] = 0
+    each, some = (causal_model._Rows(np.zeros((2, 1), dtype=np.float32), 0.01, 400) for _ in range(2))
+    for step, slope in enumerate(slopes, 1):
+        each.upto(step - 1, every)
+        each.move(step, every, slope)
+        own = np.flatnonzero(slope[:, 0])
+        some.upto(step - 1, own)
+        some.move(step, own, slope[own])
+    assert some.last.tolist() == [400, 391]
+    np.testing.assert_allclose(some.upto(400, every), each.values, rtol=0.03)
