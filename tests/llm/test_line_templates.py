@@ -115,3 +115,11 @@ def test_no_documents_and_clashing_columns(spark):
     out = drop_boilerplate(docs)
     assert out.columns == ["doc_id", "text", "size", "n_chars", "dropped_lines"]
     assert out.first().size == "src0"
+
+
+def test_only_texts_with_shared_lines_are_compared_by_their_words(spark):
+    rng = random.Random(14)
+    docs = documents(spark, [(k, line(rng, 30)) for k in range(200)])
+    wanted = docs.where("doc_id < 5").selectExpr("xxhash64(text) AS doc")
+    sketched = {row.doc for row in line_templates._sketches(docs, "text", wanted).collect()}
+    assert {row.doc for row in wanted.collect()} <= sketched and len(sketched) < 20
