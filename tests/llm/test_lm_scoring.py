@@ -77,6 +77,22 @@ def test_attention_learns_to_predict_and_windows_score_each_id_once():
     assert together.sum() > model.log_probabilities(ids, bounds).sum()
 
 
+@pytest.mark.parametrize("size", [1, 30])   # the larger queries have products whose powers no float holds
+def test_attention_is_a_softmax_over_the_places_before(size):
+    rng = np.random.default_rng(0)
+    queries = (rng.normal(size=(4, causal_model.STRIDE, causal_model.WIDTH)) * size).astype(np.float32)
+    keys = rng.normal(size=(4, causal_model.CONTEXT, causal_model.WIDTH)).astype(np.float32)
+    weight = causal_model.attention(queries.copy(), keys, np.array([2]))
+    weight /= causal_model.total(weight)
+    for window in range(4):
+        for place in range(causal_model.STRIDE):
+            seen = slice(causal_model.STRIDE if window == 2 else 0, causal_model.STRIDE + place + 1)
+            product = keys[window, seen].astype(float) @ queries[window, place]
+            expected = np.zeros(causal_model.CONTEXT)
+            expected[seen] = np.exp(product - product.max()) / np.exp(product - product.max()).sum()
+            np.testing.assert_allclose(weight[window, place], expected, atol=1e-4)
+
+
 def test_attention_is_trained_on_every_window(spark, monkeypatch):
     trained = []
     count = DataFrame.count
